@@ -15,6 +15,10 @@ from orderlens.sources.tables import ORDER_CSV_SCHEMA
 # Written timestamps carry microseconds so that they read back unchanged.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# Null marker for reading: the CSV parser hands back this text for an unquoted empty
+# field, which Spark turns into NULL, while a quoted empty field ("") stays empty text.
+_UNQUOTED_EMPTY = "\u0000"
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType = ORDER_CSV_SCHEMA,
              timestamp_format: str = TIMESTAMP_FORMAT, multiline: bool = True) -> DataFrame:
@@ -24,6 +28,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType = ORDER_CSV_SCHE
             .option("mode", "PERMISSIVE")
             .option("multiLine", multiline)
             .option("escape", '"')
+            .option("nullValue", _UNQUOTED_EMPTY)
+            .option("emptyValue", "")
             .option("timestampFormat", timestamp_format)
             .option("timestampNTZFormat", timestamp_format)
             .schema(schema)
