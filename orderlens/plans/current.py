@@ -33,6 +33,13 @@ WHERE rn = 1
 """
 
 
+COUNTRY_STATS_CURRENT_SQL = (f"WITH cur AS ({CURRENT_ORDERS_SQL}) "
+                             + sales.COUNTRY_STATS_SQL.replace("FROM shop_orders", "FROM cur"))
+
+DAILY_STATS_CURRENT_SQL = (f"WITH cur AS ({CURRENT_ORDERS_SQL}) "
+                           + sales.DAILY_STATS_SQL.replace("FROM shop_orders", "FROM cur"))
+
+
 def country_stats_current(orders: DataFrame) -> DataFrame:
     """``country_stats`` over the current version of each order."""
     return sales.country_stats(current_orders(orders))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import net_amount
@@ -78,20 +78,21 @@ def orders_column_profile(orders: DataFrame) -> DataFrame:
     return null_profile(orders)
 
 
-# Rules an order row must pass to be fit for the reports, in the order they are tested.
-INVALID_ORDER_RULES = [
-    ("missing_order_id", F.col("order_id").isNull()),
-    ("missing_date", F.col("order_date").isNull()),
-    ("bad_quantity", F.col("quantity").isNull() | (F.col("quantity") < 1)),
-    ("bad_price", F.col("price").isNull() | ~(F.col("price") > 0)),
-    ("bad_discount", F.col("discount").isNull() | (F.col("discount") < 0) | ~(F.col("discount") < 1)),
-    ("missing_amount", F.col("total_amount").isNull()),
-]
+def invalid_order_rules() -> list[tuple[str, Column]]:
+    """Rules an order row must pass to be fit for the reports, in the order they are tested."""
+    return [
+        ("missing_order_id", F.col("order_id").isNull()),
+        ("missing_date", F.col("order_date").isNull()),
+        ("bad_quantity", F.col("quantity").isNull() | (F.col("quantity") < 1)),
+        ("bad_price", F.col("price").isNull() | ~(F.col("price") > 0)),
+        ("bad_discount", F.col("discount").isNull() | (F.col("discount") < 0) | ~(F.col("discount") < 1)),
+        ("missing_amount", F.col("total_amount").isNull()),
+    ]
 
 
 def first_broken_rule(rules=None):
     """Name of the first rule a row breaks, NULL when it breaks none."""
-    rules = INVALID_ORDER_RULES if rules is None else rules
+    rules = invalid_order_rules() if rules is None else rules
     expr = None
     for name, broken in reversed(rules):
         expr = F.when(broken, F.lit(name)) if expr is None else F.when(broken, F.lit(name)).otherwise(expr)

@@ -3,8 +3,10 @@
 Jobs that write tables take an explicit output folder.  When none is given,
 they use a fresh folder under the cluster's shared checkpoint folder, the
 session setting ``spark.checkpoint.dir``: it is reachable from every executor
-and survives the loss of any one of them.  Nothing is ever written to a
-machine-local temporary folder.
+and survives the loss of any one of them.  Without that setting they fall back
+to the session's warehouse folder (``spark.sql.warehouse.dir``), where Spark
+itself keeps managed tables.  Nothing is ever written to a machine-local
+temporary folder.
 """
 
 from __future__ import annotations
@@ -15,13 +17,15 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
+    """The shared folder named by ``spark.checkpoint.dir``, else the warehouse folder."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set: name an output folder explicitly "
-                           "or set spark.checkpoint.dir to a shared folder")
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not root:
+        raise RuntimeError("name an output folder explicitly or set spark.checkpoint.dir "
+                           "to a shared folder")
     return root.rstrip("/")
 
 
