@@ -27,7 +27,11 @@ def unkeyed_orders(orders: DataFrame) -> DataFrame:
 
 CURRENT_ORDERS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) AS rn
+  SELECT *, row_number() OVER (
+           PARTITION BY order_id
+           ORDER BY loaded_at DESC, customer_id DESC NULLS LAST, product_id DESC NULLS LAST,
+                    quantity DESC NULLS LAST, price DESC NULLS LAST, discount DESC NULLS LAST,
+                    country DESC NULLS LAST, order_date DESC NULLS LAST, total_amount DESC NULLS LAST) AS rn
   FROM shop_orders WHERE order_id IS NOT NULL)
 WHERE rn = 1
 """

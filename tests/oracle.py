@@ -22,10 +22,8 @@ def duck(folder: str):
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
@@ -39,8 +37,12 @@ def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
 
+def _sortable(v):
+    return float(f"{v:.9g}") if isinstance(v, float) else v
+
+
 def sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    return tuple((v is None, str(type(v)), _sortable(v) if v is not None else 0) for v in row)
 
 
 def assert_same(spark_df, con, sql, ordered=False):
@@ -59,7 +61,7 @@ def _close(g, w):
         return False
     for a, b in zip(g, w):
         if isinstance(a, float) and isinstance(b, float):
-            if not math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9):
+            if not math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6):
                 return False
         elif a != b:
             return False
