@@ -107,7 +107,7 @@ def loaded_orders(spark: SparkSession, table_root: str) -> DataFrame:
         schema = StructType(X.ORDER_CSV_SCHEMA.fields + [StructField("file", StringType())])
         return spark.createDataFrame([], schema)
     committed = done.select("load_id").distinct()
-    return rows.join(F.broadcast(committed), "load_id", "left_semi").select(*names)
+    return rows.join(committed, "load_id", "left_semi").select(*names)
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
