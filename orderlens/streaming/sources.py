@@ -46,9 +46,9 @@ def raw_text_files_stream(spark: SparkSession, landing: str, max_files_per_trigg
 
     ``file`` is the file's full path and ``written_at`` its modification time.
     """
-    reader = spark.readStream.option("wholetext", True)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(landing)
+    files = reader.text(landing, wholetext=True)
     return files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("text"),
                         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"))
