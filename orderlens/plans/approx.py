@@ -10,7 +10,8 @@
 - The revenue estimate reads a seeded Bernoulli sample.
 - Frequent products are counted exactly: one partial count per product and
   task is all that crosses the shuffle, which is cheaper than any sketch at
-  the shop's number of product codes, and it meets any error bound.
+  the shop's number of product codes, and it meets any error bound.  The row
+  total is a scalar subquery, run once and folded into the filter.
 """
 
 from __future__ import annotations
@@ -73,10 +74,8 @@ def frequent_products(orders: DataFrame, share: float = 0.01) -> DataFrame:
     """Product codes on at least ``share`` of all rows, with their row counts."""
     per_product = (orders.where(F.col("product_id").isNotNull())
                    .groupBy("product_id").agg(F.count(F.lit(1)).alias("est_rows")))
-    total = orders.agg(F.count(F.lit(1)).alias("__n")).withColumn("__one", F.lit(1))
-    return (per_product.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
-            .where(F.col("est_rows") >= F.lit(share) * F.col("__n"))
-            .select("product_id", "est_rows"))
+    total = orders.agg(F.count(F.lit(1))).scalar()
+    return per_product.where(F.col("est_rows") >= F.lit(share) * total).select("product_id", "est_rows")
 
 
 FREQUENT_PRODUCTS_SQL = """

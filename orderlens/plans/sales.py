@@ -256,15 +256,13 @@ WHERE rank <= 10
 def country_revenue_share(orders: DataFrame) -> DataFrame:
     """Each exact country's revenue and its share of the whole table's revenue.
 
-    The table total is summed from the per-country rows (the same shuffle
-    output, reused), giving one row that is broadcast back onto them.  Its size
-    is one row whatever the data, so the broadcast is safe at any scale.
+    The table total is a scalar subquery over the per-country rows: Spark runs
+    it once and folds its one value into the projection, so no join is needed.
     """
     per_country = orders.groupBy("country").agg(revenue().alias("total_revenue"))
-    total = per_country.agg(F.sum("total_revenue").alias("__all")).withColumn("__one", F.lit(1))
-    share = F.when(F.col("__all") != 0, F.col("total_revenue") / F.col("__all"))
-    return (per_country.withColumn("__one", F.lit(1))
-            .join(F.broadcast(total), "__one")
+    total = per_country.agg(F.sum("total_revenue")).scalar()
+    share = F.when(total != 0, F.col("total_revenue") / total)
+    return (per_country
             .select("country", "total_revenue", share.alias("revenue_share"))
             .orderBy(*by_revenue("country")))
 
