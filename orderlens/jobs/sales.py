@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from orderlens.functions import day_text
 from orderlens.jobs.exports import _read_or_none, _report_counts, run_sales_reports
@@ -58,6 +58,20 @@ def orders_invalid_rows(spark: SparkSession, source_dir: str, quarantine: str |
 
 
 # --- current orders table -------------------------------------------------------------------
+#
+# Layout under ``table_root``:
+#   current/id_range=<k>/    the live table, one row per order id, split by order-id range
+#   staged/batch=<key>/      merged rows of the ranges one batch touches, written first
+#   commits/                 one row per applied batch: (version, batch_key)
+#   quarantine/batch=<key>/  the batch's rows without an order id
+#
+# Order ids grow with load time, so a batch touches the newest ranges and the
+# few older ones holding resent orders; only those ranges are read, merged and
+# rewritten, never the whole table.
+
+# Order ids per range of the current table; about ten million rows per partition.
+ID_RANGE_WIDTH = 10_000_000
+
 
 def _latest_version(spark: SparkSession, commits: str) -> int | None:
     log = _read_or_none(spark, commits)
@@ -66,33 +80,63 @@ def _latest_version(spark: SparkSession, commits: str) -> int | None:
     return log.agg(F.max("version")).first()[0]
 
 
+def _ranged(rows: DataFrame, width: int) -> DataFrame:
+    return rows.withColumn("id_range", F.floor(F.col("order_id") / F.lit(width)).cast("bigint"))
+
+
+_RANGED_SCHEMA = StructType(SHOP_ORDERS_SCHEMA.fields + [StructField("id_range", LongType())])
+
+
+def _current_ranged(spark: SparkSession, table_root: str) -> DataFrame:
+    return spark.read.schema(_RANGED_SCHEMA).parquet(f"{table_root}/current")
+
+
 def current_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The committed current orders table (one row per order id), empty before the first batch."""
-    version = _latest_version(spark, f"{table_root}/commits")
-    if version is None:
+    if _latest_version(spark, f"{table_root}/commits") is None:
         return spark.createDataFrame([], SHOP_ORDERS_SCHEMA)
-    return spark.read.schema(SHOP_ORDERS_SCHEMA).parquet(f"{table_root}/current/v={version}")
+    return _current_ranged(spark, table_root).select(*SHOP_ORDERS_SCHEMA.fieldNames())
 
 
-def upsert_orders(spark: SparkSession, batch: DataFrame, table_root: str, batch_key: str) -> DataFrame:
+def upsert_orders(spark: SparkSession, batch: DataFrame, table_root: str, batch_key: str,
+                  id_range_width: int = ID_RANGE_WIDTH) -> DataFrame:
     """Merge one batch of loaded rows into the current table; the latest ``loaded_at`` wins.
 
-    The merge is the latest version per order id over the committed table and
-    the batch together, so applying a batch twice, or an older batch after a
-    newer one, changes nothing.  Rows with a NULL order id go to
-    ``quarantine/batch=<batch_key>`` (replaced when the batch is applied again).
-    The new table is written as the next version and becomes visible only when
-    its entry is appended to ``commits``; a run stopped before that leaves the
-    previous version in place, and the next run redoes the merge.
+    Only the order-id ranges the batch touches are read and rewritten.  The
+    merge is the latest version per order id over those ranges of the table
+    and the batch together, so applying a batch twice, or an older batch after
+    a newer one, changes nothing.  The merged ranges are first written to
+    ``staged/batch=<key>``; then they replace their ranges in ``current``
+    (dynamic partition overwrite) and the batch is recorded in ``commits``.
+    A run stopped after staging takes the staged rows instead of merging
+    again, so a range is never left half replaced; a stopped batch must be
+    retried before any other batch is applied.  A batch already recorded in
+    ``commits`` is merged afresh when applied again.  Rows with a NULL order id
+    go to ``quarantine/batch=<key>`` (replaced when the batch is applied again).
     """
     cols = SHOP_ORDERS_SCHEMA.fieldNames()
     rows = batch.select(*cols)
     (null_key_rows(rows, "order_id").write.mode("overwrite")
      .parquet(f"{table_root}/quarantine/batch={batch_key}"))
-    previous = _latest_version(spark, f"{table_root}/commits")
+    staged_path = f"{table_root}/staged/batch={batch_key}"
+    commits = _read_or_none(spark, f"{table_root}/commits")
+    previous = None if commits is None else commits.agg(F.max("version")).first()[0]
+    applied = commits is not None and commits.where(F.col("batch_key") == batch_key).limit(1).count() > 0
+    staged = None if applied else _read_or_none(spark, staged_path)
+    if staged is None:
+        incoming = _ranged(rows.where(F.col("order_id").isNotNull()), id_range_width)
+        touched = incoming.select("id_range").distinct()
+        existing = None
+        if previous is not None:
+            # The semi-join on the partition column lets Spark prune the ranges not touched.
+            existing = _current_ranged(spark, table_root).join(touched, "id_range", "left_semi")
+        both = incoming if existing is None else existing.unionByName(incoming)
+        merged = latest_per_key(both, "order_id", "loaded_at")
+        write_table(merged, staged_path)
+        staged = spark.read.parquet(staged_path)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("id_range").parquet(f"{table_root}/current"))
     version = 0 if previous is None else previous + 1
-    merged = latest_per_key(current_table(spark, table_root).unionByName(rows), "order_id", "loaded_at")
-    write_table(merged, f"{table_root}/current/v={version}")
     (spark.createDataFrame([(version, batch_key)], "version bigint, batch_key string").coalesce(1)
      .write.mode("append").parquet(f"{table_root}/commits"))
     return current_table(spark, table_root)
@@ -108,7 +152,7 @@ def load_time_cutoffs(orders: DataFrame, batches: int) -> list:
 
 
 def orders_current_upsert(spark: SparkSession, source_dir: str, table_root: str | None = None,
-                          batches: int = 3) -> DataFrame:
+                          batches: int = 3, id_range_width: int = ID_RANGE_WIDTH) -> DataFrame:
     """Apply the loaded rows in ``batches`` runs of increasing load time; return the current table."""
     root = table_root or fresh_folder(spark, "orders_current")
     orders = shop_orders(spark, source_dir)
@@ -117,7 +161,7 @@ def orders_current_upsert(spark: SparkSession, source_dir: str, table_root: str
         in_batch = F.col("loaded_at") <= F.lit(cutoff)
         if lower is not None:
             in_batch = in_batch & (F.col("loaded_at") > F.lit(lower))
-        upsert_orders(spark, orders.where(in_batch), root, cutoff.strftime("%Y%m%dT%H%M%S%f"))
+        upsert_orders(spark, orders.where(in_batch), root, cutoff.strftime("%Y%m%dT%H%M%S%f"), id_range_width)
         lower = cutoff
     return current_table(spark, root)
 

@@ -115,3 +115,10 @@ def test_run_comparison_job_and_tail_append(spark, odd, scratch):
     second = runs.log_tail(spark, odd, f"{scratch}/tail")
     _same_rows(first.drop("batch_id"), second.drop("batch_id"))
     assert spark.read.parquet(f"{scratch}/tail").count() == 2 * first.count()
+
+
+def test_upsert_over_many_id_ranges(spark, odd, scratch):
+    got = sales.orders_current_upsert(spark, odd, scratch, batches=4, id_range_width=500)
+    assert_same(got, duck(odd), current.CURRENT_ORDERS_SQL)
+    ranges = spark.read.parquet(f"{scratch}/current").select("id_range").distinct().count()
+    assert ranges > 4
