@@ -121,25 +121,24 @@ def cache_speedup_by_nodes(comparison: DataFrame) -> DataFrame:
     """Per setting run both plain and cached: runs, mean time and memory of each, and the speed-up.
 
     A label ending in `` (cached)`` is the cached run of the setting named by
-    the rest of the label.  Both sides are aggregated per label first, so the
-    join pairs one row per label.
+    the rest of the label.  One aggregation per setting computes both sides
+    with conditional measures, so the comparison is read once and shuffled
+    once; settings missing either side are left out.
     """
     is_cached = F.col("label").endswith(CACHED_SUFFIX)
     setting = F.when(is_cached, F.expr(f"left(label, length(label) - {len(CACHED_SUFFIX)})")) \
         .otherwise(F.col("label"))
-    per_label = (comparison.groupBy("label")
-                 .agg(F.count(F.lit(1)).alias("runs"), F.avg("time_s").alias("t"),
-                      F.avg("memory_mb").alias("m"))
-                 .select(setting.alias("setting"), is_cached.alias("cached"), "runs", "t", "m"))
-    plain = per_label.where(~F.col("cached")).select(
-        "setting", F.col("runs").alias("plain_runs"), F.col("t").alias("plain_mean_time_s"),
-        F.col("m").alias("plain_mean_memory_mb"))
-    cached = per_label.where(F.col("cached")).select(
-        "setting", F.col("runs").alias("cached_runs"), F.col("t").alias("cached_mean_time_s"),
-        F.col("m").alias("cached_mean_memory_mb"))
+    plain, cached = ~F.col("__cached"), F.col("__cached")
+    per_setting = (comparison.select(setting.alias("setting"), is_cached.alias("__cached"), "time_s", "memory_mb")
+                   .groupBy("setting")
+                   .agg(F.count_if(plain).alias("plain_runs"), F.count_if(cached).alias("cached_runs"),
+                        F.avg(F.when(plain, F.col("time_s"))).alias("plain_mean_time_s"),
+                        F.avg(F.when(cached, F.col("time_s"))).alias("cached_mean_time_s"),
+                        F.avg(F.when(plain, F.col("memory_mb"))).alias("plain_mean_memory_mb"),
+                        F.avg(F.when(cached, F.col("memory_mb"))).alias("cached_mean_memory_mb")))
     speedup = F.when(F.col("cached_mean_time_s") != 0,
                      F.col("plain_mean_time_s") / F.col("cached_mean_time_s"))
-    return (plain.join(cached, "setting", "inner")
+    return (per_setting.where((F.col("plain_runs") > 0) & (F.col("cached_runs") > 0))
             .select("setting", "plain_runs", "cached_runs", "plain_mean_time_s", "cached_mean_time_s",
                     "plain_mean_memory_mb", "cached_mean_memory_mb", speedup.alias("speedup"))
             .orderBy("setting"))

@@ -106,3 +106,22 @@ def test_every_manifest_run_is_complete_or_incomplete(spark, odd):
     incomplete = {r.position for r in runs.incomplete_runs(latest, manifest).collect()}
     assert complete.isdisjoint(incomplete)
     assert complete | incomplete == {r.position for r in manifest.collect()}
+
+
+def test_cache_speedup_pairs_plain_and_cached_labels(spark):
+    # Made-up comparison rows for the test.
+    rows = [(0, "1 node", 10.0, 100.0), (1, "1 node", 14.0, 120.0), (2, "1 node (cached)", 6.0, 300.0),
+            (3, "3 nodes", 8.0, 50.0), (4, "5 nodes", 4.0, 10.0), (5, "5 nodes (cached)", 0.0, 20.0),
+            (6, "7 nodes (cached)", 1.0, 1.0), (7, "1 Node (cached)", 2.0, 2.0)]
+    comparison = spark.createDataFrame(rows, "position bigint, label string, time_s double, memory_mb double")
+    got = [tuple(r) for r in runs.cache_speedup_by_nodes(comparison).collect()]
+    want = []
+    labels = {r[1] for r in rows}
+    for setting in sorted(lb for lb in labels if not lb.endswith(" (cached)") and lb + " (cached)" in labels):
+        p = [r for r in rows if r[1] == setting]
+        c = [r for r in rows if r[1] == setting + " (cached)"]
+        pt, ct = sum(r[2] for r in p) / len(p), sum(r[2] for r in c) / len(c)
+        want.append((setting, len(p), len(c), pt, ct, sum(r[3] for r in p) / len(p), sum(r[3] for r in c) / len(c),
+                     pt / ct if ct != 0 else None))
+    assert got == want
+    assert [g[0] for g in got] == ["1 node", "5 nodes"]
