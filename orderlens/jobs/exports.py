@@ -50,15 +50,17 @@ def _report_counts(spark: SparkSession, root: str) -> DataFrame:
 def run_sales_reports(orders: DataFrame, root: str, cache: bool = False) -> None:
     """Compute the country, top-product and daily reports and write each to ``<root>/<report>``.
 
-    With ``cache`` only the five columns the reports read are cached, and the
-    cache is released afterwards.  Each report replaces its own folder, so a
-    rerun after a stop leaves the same three tables as one clean run.
+    The orders are scanned once: ``sales.sales_summary`` aggregates all three
+    groupings in one pass into a small table (one row per country, product and
+    day), which is kept in memory for the three writes and released after.
+    With ``cache`` the six columns read are cached as well, as the job's
+    option asks; with a single pass that buys nothing.  Each report replaces
+    its own folder, so a rerun after a stop leaves the same three tables as
+    one clean run.
     """
     needed = orders.select("order_id", "product_id", "quantity", "country", "order_date", "total_amount")
-    with cached(needed, cache) as rows:
-        write_reports({"country_stats": sales.country_stats(rows),
-                       "top_products": sales.top_products(rows),
-                       "daily_stats": sales.daily_stats(rows)}, root)
+    with cached(needed, cache) as rows, cached(sales.sales_summary(rows), True) as summary:
+        write_reports(sales.reports_from_summary(summary), root)
 
 
 def sales_reports_from_csv_job(spark: SparkSession, source_dir: str, output_root: str | None = None,

@@ -56,11 +56,15 @@ def cache_speedup_by_nodes(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_comparison_job(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Write the labelled comparison and the incomplete runs; return the comparison as written.
 
-    The logs are only read.  Each output folder is replaced as a whole, so a
-    rerun after a stop leaves the same two tables.
+    The logs are parsed once: the latest metrics per log (one small row per
+    log) are written to ``<root>/latest_metrics`` first, and both outputs are
+    computed from that table, not from the logs again.  The logs are only
+    read.  Each output folder is replaced as a whole, so a rerun after a stop
+    leaves the same tables.
     """
     root = output_root or fresh_folder(spark, "run_comparison")
-    latest = _latest(spark, source_dir)
+    write_table(_latest(spark, source_dir), f"{root}/latest_metrics")
+    latest = spark.read.parquet(f"{root}/latest_metrics")
     manifest = run_manifest(spark, source_dir)
     write_table(runs.run_comparison(latest, manifest), f"{root}/comparison")
     write_table(runs.incomplete_runs(latest, manifest), f"{root}/incomplete_runs")

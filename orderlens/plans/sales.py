@@ -306,3 +306,45 @@ WHERE order_date IS NOT NULL
 GROUP BY 1
 ORDER BY date
 """
+
+
+# --- the three headline reports from one pass ---------------------------------------------------
+
+# grouping_id of each grouping set over (country, product_id, date): a bit is set
+# for every column that set does not group by.
+_BY_COUNTRY, _BY_PRODUCT, _BY_DAY = 0b011, 0b101, 0b110
+
+
+def sales_summary(orders: DataFrame) -> DataFrame:
+    """Measures per country, per product and per day, from one scan of the orders.
+
+    One ``groupingSets`` aggregation: each row is expanded to its three keys
+    inside the task and aggregated partially before the shuffle, so the table
+    is read once instead of once per report.  ``gid`` tells the sets apart,
+    which keeps a real NULL country, product or day apart from the columns a
+    set does not group by.
+    """
+    keyed = orders.select("order_id", "quantity", "total_amount", "country", "product_id",
+                          day_text("order_date").alias("date"))
+    return (keyed.groupingSets([["country"], ["product_id"], ["date"]], "country", "product_id", "date")
+            .agg(F.grouping_id().alias("gid"), order_count().alias("orders"), revenue().alias("revenue"),
+                 F.avg("total_amount").alias("mean_amount"), items().alias("items")))
+
+
+def reports_from_summary(summary: DataFrame, k: int = 10) -> dict[str, DataFrame]:
+    """``country_stats``, ``top_products`` (``k`` rows) and ``daily_stats`` taken from ``sales_summary``."""
+    def part(gid: int) -> DataFrame:
+        return summary.where(F.col("gid") == F.lit(gid))
+
+    country = (part(_BY_COUNTRY)
+               .select("country", F.col("orders").alias("total_orders"), F.col("revenue").alias("total_revenue"),
+                       F.col("mean_amount").alias("avg_order_value"), F.col("items").alias("total_items_sold"))
+               .orderBy(*by_revenue("country")))
+    products = top_k(part(_BY_PRODUCT)
+                     .select("product_id", F.col("orders").alias("orders_count"),
+                             F.col("items").alias("total_quantity"), F.col("revenue").alias("total_revenue")),
+                     by_revenue("product_id"), k)
+    daily = (part(_BY_DAY)
+             .select("date", F.col("orders").alias("daily_orders"), F.col("revenue").alias("daily_revenue"))
+             .orderBy(F.asc_nulls_first("date")))
+    return {"country_stats": country, "top_products": products, "daily_stats": daily}

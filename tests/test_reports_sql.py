@@ -23,6 +23,12 @@ CASES = [
     ("country_stats", lambda s, d: sales.country_stats(_orders(s, d)), sales.COUNTRY_STATS_SQL, True),
     ("top_products", lambda s, d: sales.top_products(_orders(s, d)), sales.TOP_PRODUCTS_SQL, True),
     ("daily_stats", lambda s, d: sales.daily_stats(_orders(s, d)), sales.DAILY_STATS_SQL, True),
+    ("country_stats_one_pass", lambda s, d: sales.reports_from_summary(sales.sales_summary(_orders(s, d)))
+     ["country_stats"], sales.COUNTRY_STATS_SQL, True),
+    ("top_products_one_pass", lambda s, d: sales.reports_from_summary(sales.sales_summary(_orders(s, d)))
+     ["top_products"], sales.TOP_PRODUCTS_SQL, True),
+    ("daily_stats_one_pass", lambda s, d: sales.reports_from_summary(sales.sales_summary(_orders(s, d)))
+     ["daily_stats"], sales.DAILY_STATS_SQL, True),
     ("product_stats_all", lambda s, d: sales.product_stats_all(_orders(s, d)), sales.PRODUCT_STATS_ALL_SQL, False),
     ("monthly_stats", lambda s, d: sales.monthly_stats(_orders(s, d)), sales.MONTHLY_STATS_SQL, True),
     ("hourly_stats", lambda s, d: sales.hourly_stats(_orders(s, d)), sales.HOURLY_STATS_SQL, True),
