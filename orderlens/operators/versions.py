@@ -2,7 +2,10 @@
 
 The winner per key is the greatest ``struct(version, every other column)``.
 ``max`` over a struct is an ordinary aggregate with a partial (map-side) step,
-so only one candidate per key and task crosses the shuffle.  Comparing the
+so only one candidate per key and task crosses the shuffle.  Its buffer is a
+whole row, which Spark's hash aggregate cannot hold, so it is planned as a
+sort-based aggregate: each task sorts its rows by key (spilling to disk
+rather than failing when they do not fit in memory).  Comparing the
 whole row after the version makes ties repeatable: the same row wins whatever
 the batching or partitioning, and it is always one whole input row, never a
 mix of columns.

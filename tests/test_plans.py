@@ -68,3 +68,10 @@ def test_load_time_cutoff_reaches_the_scan(spark, sf0001):
 def test_log_lines_are_split_without_a_shuffle(spark, sf0001):
     text = plan(runs.log_lines(run_logs(spark, sf0001)))
     assert "Exchange" not in text and "Generate" in text
+
+
+def test_latest_version_per_key_combines_before_the_shuffle(spark, sf0001):
+    from orderlens.operators import latest_per_key
+    text = plan(latest_per_key(shop_orders(spark, sf0001), "order_id", "loaded_at"))
+    assert "partial_max" in text
+    assert text.count("Exchange (") == 1
