@@ -13,6 +13,7 @@ from orderlens.operators.versions import latest_per_key, null_key_rows
 from orderlens.plans import quality, sales
 from orderlens.sinks import write_table
 from orderlens.sources import shop_orders
+from orderlens.sources.paths import write_finished
 from orderlens.sources.tables import SHOP_ORDERS_SCHEMA
 from orderlens.workspace import fresh_folder
 
@@ -108,9 +109,10 @@ def upsert_orders(spark: SparkSession, batch: DataFrame, table_root: str, batch_
     a newer one, changes nothing.  The merged ranges are first written to
     ``staged/batch=<key>``; then they replace their ranges in ``current``
     (dynamic partition overwrite) and the batch is recorded in ``commits``.
-    A run stopped after staging takes the staged rows instead of merging
-    again, so a range is never left half replaced; a stopped batch must be
-    retried before any other batch is applied.  A batch already recorded in
+    A run stopped after staging finished (Spark's ``_SUCCESS`` marker is
+    there) takes the staged rows instead of merging again, so a range is never
+    left half replaced; a stopped batch must be retried before any other batch
+    is applied.  A batch already recorded in
     ``commits`` is merged afresh when applied again.  Rows with a NULL order id
     go to ``quarantine/batch=<key>`` (replaced when the batch is applied again).
     """
@@ -120,9 +122,15 @@ def upsert_orders(spark: SparkSession, batch: DataFrame, table_root: str, batch_
      .parquet(f"{table_root}/quarantine/batch={batch_key}"))
     staged_path = f"{table_root}/staged/batch={batch_key}"
     commits = _read_or_none(spark, f"{table_root}/commits")
-    previous = None if commits is None else commits.agg(F.max("version")).first()[0]
-    applied = commits is not None and commits.where(F.col("batch_key") == batch_key).limit(1).count() > 0
-    staged = None if applied else _read_or_none(spark, staged_path)
+    previous, applied = None, False
+    if commits is not None:
+        # One pass over the (small) commit log: the last version and whether this batch is in it.
+        last, seen = commits.agg(F.max("version"),
+                                 F.max(F.when(F.col("batch_key") == batch_key, F.lit(1)))).first()
+        previous, applied = last, seen is not None
+    # Staged rows are taken only from a staging write that finished; a partial one is
+    # merged again, which is safe because ``current`` is replaced only after staging.
+    staged = spark.read.parquet(staged_path) if not applied and write_finished(spark, staged_path) else None
     if staged is None:
         incoming = _ranged(rows.where(F.col("order_id").isNotNull()), id_range_width)
         touched = incoming.select("id_range").distinct()

@@ -14,3 +14,18 @@ def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
+
+
+def write_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` reached its job commit (it leaves a ``_SUCCESS`` marker).
+
+    A folder written by a job that stopped part-way may hold some of its files
+    but never the marker.  Only the folder listing is read, no data.
+    """
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
+        return True
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise

@@ -122,3 +122,48 @@ def test_upsert_over_many_id_ranges(spark, odd, scratch):
     assert_same(got, duck(odd), current.CURRENT_ORDERS_SQL)
     ranges = spark.read.parquet(f"{scratch}/current").select("id_range").distinct().count()
     assert ranges > 4
+
+
+def test_upsert_retry_publishes_rows_staged_before_a_stop(spark, odd, scratch):
+    from orderlens.operators import latest_per_key
+    orders = shop_orders(spark, odd)
+    sales.upsert_orders(spark, orders, scratch, "first")
+    # A run of batch "second" that stopped after staging: its merged rows are on
+    # disk (marked here so the test can tell them apart), its commit is not.
+    staged = (latest_per_key(orders, "order_id", "loaded_at")
+              .withColumn("country", F.lit("from-staged"))
+              .withColumn("id_range", F.floor(F.col("order_id") / F.lit(sales.ID_RANGE_WIDTH)).cast("bigint")))
+    staged.write.parquet(f"{scratch}/staged/batch=second")
+    sales.upsert_orders(spark, orders, scratch, "second")
+    now = sales.current_table(spark, scratch)
+    assert now.count() == staged.count()
+    assert now.where(F.col("country") != "from-staged").count() == 0
+    commits = spark.read.parquet(f"{scratch}/commits")
+    assert sorted(r["batch_key"] for r in commits.collect()) == ["first", "second"]
+    assert commits.agg(F.max("version")).first()[0] == 1
+    # A batch already in the commit log is merged afresh, not taken from its staged rows.
+    sales.upsert_orders(spark, orders.where(F.lit(False)), scratch, "first")
+    assert spark.read.parquet(f"{scratch}/commits").agg(F.max("version")).first()[0] == 2
+    assert sales.current_table(spark, scratch).where(F.col("country") != "from-staged").count() == 0
+
+
+def test_upsert_retry_merges_again_when_staging_did_not_finish(spark, odd, scratch):
+    import os
+    import shutil
+    from orderlens.operators import latest_per_key
+    orders = shop_orders(spark, odd)
+    sales.upsert_orders(spark, orders, scratch, "first")
+    # Made up for the test: the data files of a staging write that stopped before
+    # its job commit (marked rows, no _SUCCESS marker).
+    partial = f"{scratch}/partial"
+    (latest_per_key(orders, "order_id", "loaded_at")
+     .withColumn("country", F.lit("partial"))
+     .withColumn("id_range", F.floor(F.col("order_id") / F.lit(sales.ID_RANGE_WIDTH)).cast("bigint"))
+     .write.parquet(partial))
+    staged = f"{scratch}/staged/batch=second"
+    os.makedirs(staged)
+    for name in os.listdir(partial):
+        if name.endswith(".parquet"):
+            shutil.copy(os.path.join(partial, name), staged)
+    sales.upsert_orders(spark, orders, scratch, "second")
+    assert_same(sales.current_table(spark, scratch), duck(odd), current.CURRENT_ORDERS_SQL)
