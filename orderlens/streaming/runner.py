@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderlens.sources.paths import read_parquet_if_present
+from orderlens.sources.paths import read_parquet_if_present, write_finished
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
@@ -46,9 +46,19 @@ def all_batches(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def latest_batch(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The part of the latest micro-batch: the current complete result of an aggregate."""
+    """The part of the latest finished micro-batch: the current complete result of an aggregate.
+
+    A part whose write stopped before its job commit (no ``_SUCCESS`` marker)
+    is passed over; the query replays that batch when it is restarted.
+    """
     found = read_parquet_if_present(spark, path)
     if found is None:
         return spark.createDataFrame([], schema)
-    last = found.agg(F.max("batch_id")).first()[0]
-    return found.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    candidates = found
+    while True:
+        last = candidates.agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return spark.createDataFrame([], schema)
+        if write_finished(spark, f"{path}/batch_id={last}"):
+            return found.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+        candidates = candidates.where(F.col("batch_id") < F.lit(last))

@@ -93,3 +93,22 @@ def test_raw_text_file_stream_reads_whole_files(spark, scratch):
     query.awaitTermination()
     assert len(seen) == 3
     assert sorted(r.order_id for r in seen) == [1, 3, 5]
+
+
+def test_latest_batch_passes_over_a_part_whose_write_did_not_finish(spark, scratch):
+    import shutil
+    from orderlens.streaming.runner import latest_batch, write_batch_part
+    schema = "day string, n bigint"
+    write_batch_part(spark.createDataFrame([("2024-01-01", 1)], schema), f"{scratch}/report", 0)
+    # Made up for the test: data files of batch 1 without the _SUCCESS marker,
+    # as left by a write that stopped during its job commit.
+    spark.createDataFrame([("2024-01-01", 99)], schema).write.parquet(f"{scratch}/partial")
+    os.makedirs(f"{scratch}/report/batch_id=1")
+    for name in os.listdir(f"{scratch}/partial"):
+        if name.endswith(".parquet"):
+            shutil.copy(os.path.join(f"{scratch}/partial", name), f"{scratch}/report/batch_id=1")
+    got = [tuple(r) for r in latest_batch(spark, f"{scratch}/report", schema).collect()]
+    assert got == [("2024-01-01", 1)]
+    write_batch_part(spark.createDataFrame([("2024-01-01", 2)], schema), f"{scratch}/report", 1)
+    got = [tuple(r) for r in latest_batch(spark, f"{scratch}/report", schema).collect()]
+    assert got == [("2024-01-01", 2)]
