@@ -5,6 +5,8 @@ once in the corpus stays where it occurs first, and the lines that any later
 occurrence covers are removed; windows that overlap merge into longer passages.
 A single line in common is not enough to lose anything, and the text of every
 removed line remains at an earlier place.
+
+The list of cuts grows with the corpus, so it is joined by sorting, never broadcast.
 """
 
 from __future__ import annotations
@@ -78,7 +80,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     later = windows.join(firsts, "window").where(place != F.col("first"))
     cuts = scratch.keep("cuts", later.groupBy("doc_id", "content").agg(F.collect_list("line").alias("starts")))
     cuts = cuts.select(F.col("doc_id").alias("cut_id"), F.col("content").alias("cut_content"), "starts")
-    found = docs.join(cuts, F.col("doc_id").eqNullSafe(F.col("cut_id")) & (content == F.col("cut_content")), "left")
+    found = docs.join(cuts.hint("merge"), F.col("doc_id").eqNullSafe(F.col("cut_id")) & (content == F.col("cut_content")), "left")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return found.select(*docs.columns, "starts").mapInArrow(_cut, f"{schema}, n_removed_lines long")
 
