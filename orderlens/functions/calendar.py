@@ -49,3 +49,8 @@ def parse_timestamp_text(text) -> Column:
     t = _col(text)
     normal = F.regexp_replace(t, r"^(.{10})T", "$1 ")
     return F.when(t.rlike(TIMESTAMP_TEXT), F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss")))
+
+
+def wall_clock(value) -> Column:
+    """A datetime or its text as a literal without a time zone, so that no zone setting moves it."""
+    return F.lit(str(value)).cast("timestamp_ntz")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from orderlens.functions import wall_clock
 from orderlens.plans import exports as X
 from orderlens.plans import sales
 from orderlens.sinks import cached, write_csv, write_reports, write_table
@@ -39,12 +40,12 @@ REPORTS = ("country_stats", "top_products", "daily_stats")
 
 
 def _report_counts(spark: SparkSession, root: str) -> DataFrame:
-    counts = [spark.read.parquet(f"{root}/{name}").select(F.lit(name).alias("report"))
-              for name in REPORTS]
+    counts = [spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("report"), "row_count") for name in REPORTS]
     union = counts[0]
     for c in counts[1:]:
         union = union.unionByName(c)
-    return union.groupBy("report").agg(F.count(F.lit(1)).alias("row_count"))
+    return union
 
 
 def run_sales_reports(orders: DataFrame, root: str, cache: bool = False) -> None:
@@ -71,11 +72,36 @@ def sales_reports_from_csv_job(spark: SparkSession, source_dir: str, output_root
     return _report_counts(spark, root)
 
 
+#: Column names of the written reports, and what they are called side by side.
+REPORT_COLUMNS = {
+    "country_stats": ("country", "total_orders", "total_revenue", "avg_order_value", "total_items_sold"),
+    "top_products": ("product_id", "orders_count", "total_revenue", None, "total_quantity"),
+    "daily_stats": ("date", "daily_orders", "daily_revenue", None, None),
+}
+
+
+def sales_reports_from_csv_path(spark: SparkSession, csv_path: str, output_root: str | None = None,
+                                cache: bool = False, multiline: bool = False) -> DataFrame:
+    """The sales job on headed order CSV files: write the three reports and return their rows side by side.
+
+    The nine fields are bound by position with their declared types.  Set
+    ``multiline`` when quoted fields may hold line ends; each file is then one task.
+    """
+    root = output_root or fresh_folder(spark, "sales_reports_from_csv_path")
+    schema = StructType([f for f in SHOP_ORDERS_SCHEMA.fields if f.name != "loaded_at"])
+    run_sales_reports(read_csv(spark, csv_path, schema, multiline=multiline), root, cache)
+    names, types = ("group_key", "orders", "revenue", "avg_order_value", "items"), ("string", "bigint", "double", "double", "bigint")
+    parts = [spark.read.parquet(f"{root}/{report}").select(F.lit(report).alias("report"), *[
+        (F.col(c) if c else F.lit(None)).cast(t).alias(n) for c, n, t in zip(columns, names, types)])
+        for report, columns in REPORT_COLUMNS.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def orders_csv_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the orders table as headed CSV files and return them read back with the table's schema."""
     path = output_dir or fresh_folder(spark, "orders_csv_export")
     write_csv(shop_orders(spark, source_dir), path)
-    return read_csv(spark, path, SHOP_ORDERS_SCHEMA)
+    return read_csv(spark, path, SHOP_ORDERS_SCHEMA, multiline=True)
 
 
 def load_new_exports(spark: SparkSession, exports: DataFrame, table_root: str) -> DataFrame:
@@ -95,7 +121,7 @@ def load_new_exports(spark: SparkSession, exports: DataFrame, table_root: str) -
     if files.limit(1).count() > 0:
         (X.orders_from_exports(new_files).withColumn("load_id", F.lit(load_id))
          .write.mode("append").partitionBy("load_id").parquet(data))
-        (files.withColumn("load_id", F.lit(load_id)).coalesce(1)
+        (files.withColumn("load_id", F.lit(load_id))
          .write.mode("append").partitionBy("load_id").parquet(ledger))
     return loaded_orders(spark, table_root)
 
@@ -123,5 +149,5 @@ def orders_csv_incremental_load(spark: SparkSession, source_dir: str, table_root
     root = table_root or fresh_folder(spark, "orders_csv_incremental")
     exports = order_exports(spark, source_dir)
     if arrived_by is not None:
-        exports = exports.where(F.col("written_at") <= F.lit(arrived_by))
+        exports = exports.where(F.col("written_at") <= wall_clock(arrived_by))
     return load_new_exports(spark, exports, root)

@@ -76,6 +76,15 @@ def daily_stats_as_of(spark: SparkSession, source_dir: str, cutoff=None) -> Data
     return sales.daily_stats_as_of(orders, cutoff)
 
 
+def daily_stats_as_of_many(spark: SparkSession, source_dir: str, cutoffs: list | None = None) -> DataFrame:
+    """Daily reports at several load times; by default at the start of every quarter."""
+    return sales.daily_stats_as_of_many(shop_orders(spark, source_dir), cutoffs or sales.quarter_starts())
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.customer_retention(shop_orders(spark, source_dir))
+
+
 def daily_stats_filled(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.daily_stats_filled(shop_orders(spark, source_dir))
 

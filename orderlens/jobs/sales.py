@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from orderlens.functions import day_text
+from orderlens.functions import day_text, wall_clock
 from orderlens.jobs.exports import _read_or_none, _report_counts, run_sales_reports
 from orderlens.operators.versions import latest_per_key, null_key_rows
 from orderlens.plans import quality, sales
@@ -112,14 +112,11 @@ def upsert_orders(spark: SparkSession, batch: DataFrame, table_root: str, batch_
     A run stopped after staging finished (Spark's ``_SUCCESS`` marker is
     there) takes the staged rows instead of merging again, so a range is never
     left half replaced; a stopped batch must be retried before any other batch
-    is applied.  A batch already recorded in
-    ``commits`` is merged afresh when applied again.  Rows with a NULL order id
-    go to ``quarantine/batch=<key>`` (replaced when the batch is applied again).
+    is applied.  A batch already recorded in ``commits`` is not applied again.
+    Rows with a NULL order id go to ``quarantine/batch=<key>``.
     """
     cols = SHOP_ORDERS_SCHEMA.fieldNames()
     rows = batch.select(*cols)
-    (null_key_rows(rows, "order_id").write.mode("overwrite")
-     .parquet(f"{table_root}/quarantine/batch={batch_key}"))
     staged_path = f"{table_root}/staged/batch={batch_key}"
     commits = _read_or_none(spark, f"{table_root}/commits")
     previous, applied = None, False
@@ -128,9 +125,13 @@ def upsert_orders(spark: SparkSession, batch: DataFrame, table_root: str, batch_
         last, seen = commits.agg(F.max("version"),
                                  F.max(F.when(F.col("batch_key") == batch_key, F.lit(1)))).first()
         previous, applied = last, seen is not None
+    if applied:
+        return current_table(spark, table_root)
+    (null_key_rows(rows, "order_id").write.mode("overwrite")
+     .parquet(f"{table_root}/quarantine/batch={batch_key}"))
     # Staged rows are taken only from a staging write that finished; a partial one is
     # merged again, which is safe because ``current`` is replaced only after staging.
-    staged = spark.read.parquet(staged_path) if not applied and write_finished(spark, staged_path) else None
+    staged = spark.read.parquet(staged_path) if write_finished(spark, staged_path) else None
     if staged is None:
         incoming = _ranged(rows.where(F.col("order_id").isNotNull()), id_range_width)
         touched = incoming.select("id_range").distinct()
@@ -142,7 +143,8 @@ def upsert_orders(spark: SparkSession, batch: DataFrame, table_root: str, batch_
         merged = latest_per_key(both, "order_id", "loaded_at")
         write_table(merged, staged_path)
         staged = spark.read.parquet(staged_path)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalanced by range, so the number of files grows with the rows, not with tasks times ranges.
+    (staged.hint("rebalance", "id_range").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("id_range").parquet(f"{table_root}/current"))
     version = 0 if previous is None else previous + 1
     (spark.createDataFrame([(version, batch_key)], "version bigint, batch_key string").coalesce(1)
@@ -166,9 +168,9 @@ def orders_current_upsert(spark: SparkSession, source_dir: str, table_root: str
     orders = shop_orders(spark, source_dir)
     lower = None
     for cutoff in load_time_cutoffs(orders, batches):
-        in_batch = F.col("loaded_at") <= F.lit(cutoff)
+        in_batch = F.col("loaded_at") <= wall_clock(cutoff)
         if lower is not None:
-            in_batch = in_batch & (F.col("loaded_at") > F.lit(lower))
+            in_batch = in_batch & (F.col("loaded_at") > wall_clock(lower))
         upsert_orders(spark, orders.where(in_batch), root, cutoff.strftime("%Y%m%dT%H%M%S%f"), id_range_width)
         lower = cutoff
     return current_table(spark, root)
@@ -209,9 +211,9 @@ def update_daily_report(spark: SparkSession, orders: DataFrame, state_root: str,
     report, applied_until, version = stored_daily_report(spark, state_root)
     if applied_until is not None and loaded_until <= applied_until:
         return report.orderBy(F.asc_nulls_first("date"))
-    new_rows = orders.where(F.col("loaded_at") <= F.lit(loaded_until))
+    new_rows = orders.where(F.col("loaded_at") <= wall_clock(loaded_until))
     if applied_until is not None:
-        new_rows = new_rows.where(F.col("loaded_at") > F.lit(applied_until))
+        new_rows = new_rows.where(F.col("loaded_at") > wall_clock(applied_until))
     delta = sales.daily_stats(new_rows).select(
         "date", F.col("daily_orders").alias("n"), F.col("daily_revenue").alias("r"))
     both = report.join(delta, report["date"].eqNullSafe(delta["date"]), "full_outer")

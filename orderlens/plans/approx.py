@@ -38,9 +38,12 @@ SELECT country, count(DISTINCT customer_id) AS distinct_customers FROM shop_orde
 
 
 def approx_distinct_products_by_day(orders: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Per calendar day of the order time: estimated distinct product codes."""
+    """Per calendar day of the order time: estimated distinct product codes.
+
+    Codes get a mark in front, because a sketch passes over empty text.
+    """
     return (orders.groupBy(day_text("order_date").alias("date"))
-            .agg(approx_distinct("product_id", lg_k).alias("distinct_products")))
+            .agg(approx_distinct(F.concat(F.lit("="), "product_id"), lg_k).alias("distinct_products")))
 
 
 APPROX_DISTINCT_PRODUCTS_BY_DAY_SQL = """
@@ -61,10 +64,12 @@ def sampled_country_revenue(orders: DataFrame, fraction: float = 0.01, seed: int
     """Per exact country: rows in a seeded Bernoulli sample and the revenue scaled back up.
 
     Only the sampled rows reach the aggregate, so the cost after the scan falls
-    with ``fraction``.  The same files and seed give the same sample.
+    with ``fraction``.  A row is drawn by the hash of the seed, its file and its
+    place there, so the same files and seed give the same sample however Spark
+    splits them.  ``orders`` must be read from Parquet files.
     """
-    return (orders.select("country", "total_amount")
-            .sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1_000_000))
+    return (orders.where(draw < F.lit(fraction * 1_000_000)).select("country", "total_amount")
             .groupBy("country")
             .agg(F.count(F.lit(1)).alias("sampled_rows"),
                  (F.sum("total_amount") / F.lit(fraction)).alias("est_revenue")))

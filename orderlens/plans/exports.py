@@ -26,8 +26,9 @@ from orderlens.sources.tables import ORDER_CSV_SCHEMA
 
 # One CSV field after its leading comma (a comma is put before the line's first field):
 # a quoted field that ends at a comma or the line end, or plain text without commas.
-# Every match consumes a comma, so empty fields are never skipped.
-CSV_FIELD = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# Every match consumes a comma, so empty fields are never skipped.  The quoted part never
+# gives characters back, so its length is not limited by the stack.
+CSV_FIELD = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*)'
 
 # The standard header, compared with case ignored and spaces around names removed.
 STANDARD_HEADER = "order_id,customer_id,product_id,quantity,price,discount,country,order_date,total_amount"
@@ -71,9 +72,8 @@ def export_lines(exports: DataFrame) -> DataFrame:
     return split_lines(exports, "text", ("file",), first_line_no=1)
 
 
-def parsed_lines(exports: DataFrame) -> DataFrame:
-    """Data lines (after the header, not empty) with raw fields, typed values and a bad-line flag."""
-    lines = export_lines(exports).where((F.col("line_no") > 1) & (F.col("line") != ""))
+def _judged(lines: DataFrame) -> DataFrame:
+    """Lines with raw fields, typed values and a bad-line flag, as if all were data lines."""
     with_fields = lines.withColumn("__f", csv_fields())
     typed = []
     invalid = []
@@ -89,6 +89,11 @@ def parsed_lines(exports: DataFrame) -> DataFrame:
     return with_fields.select("file", "line_no", "line", *typed, bad.alias("bad"))
 
 
+def parsed_lines(exports: DataFrame) -> DataFrame:
+    """Data lines (after the header, not empty) with raw fields, typed values and a bad-line flag."""
+    return _judged(export_lines(exports).where((F.col("line_no") > 1) & (F.col("line") != "")))
+
+
 def orders_from_exports(exports: DataFrame) -> DataFrame:
     """The typed orders table: one row per data line, the nine declared fields plus ``file``."""
     names = [f.name for f in ORDER_CSV_SCHEMA.fields]
@@ -101,19 +106,18 @@ def bad_export_lines(exports: DataFrame) -> DataFrame:
 
 
 def export_file_summary(exports: DataFrame) -> DataFrame:
-    """Per export file: standard header or not, data lines, empty lines and bad lines."""
-    lines = export_lines(exports)
+    """Per export file: standard header or not, data lines, empty lines and bad lines.
+
+    The files are read once.  A file without any line counts as one with a single
+    empty header line.
+    """
+    text = F.when(F.coalesce(F.length("text"), F.lit(0)) == 0, "\n").otherwise(F.col("text"))
+    lines = _judged(export_lines(exports.select("file", text.alias("text"))))
     header = F.regexp_replace(F.regexp_replace(F.lower(F.col("line")), r"(?U)\s*,\s*", ","),
                               r"(?U)^\s+|\s+$", "")
-    body = F.col("line_no") > 1
-    stats = lines.groupBy("file").agg(
-        F.max(F.when(F.col("line_no") == 1, header == F.lit(STANDARD_HEADER))).alias("__std"),
-        F.count_if(body & (F.col("line") != "")).alias("data_lines"),
-        F.count_if(body & (F.col("line") == "")).alias("empty_lines"))
-    bad = bad_export_lines(exports).groupBy("file").agg(F.count(F.lit(1)).alias("bad_lines"))
-    zero = F.lit(0).cast("bigint")
-    return (exports.select("file").join(stats, "file", "left").join(bad, "file", "left")
-            .select("file", F.coalesce("__std", F.lit(False)).alias("header_standard"),
-                    F.coalesce("data_lines", zero).alias("data_lines"),
-                    F.coalesce("empty_lines", zero).alias("empty_lines"),
-                    F.coalesce("bad_lines", zero).alias("bad_lines")))
+    body, data = F.col("line_no") > 1, F.col("line") != ""
+    return lines.groupBy("file").agg(
+        F.coalesce(F.max(F.when(~body, header == F.lit(STANDARD_HEADER))), F.lit(False)).alias("header_standard"),
+        F.count_if(body & data).alias("data_lines"),
+        F.count_if(body & ~data).alias("empty_lines"),
+        F.count_if(body & data & F.col("bad")).alias("bad_lines"))

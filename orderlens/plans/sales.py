@@ -18,9 +18,10 @@ Reference SQL for DuckDB over the same tables sits beside each report, as
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderlens.functions import day_text, fold_lower, fold_upper, hour_start, month_text, strip_space
+from orderlens.functions import day_text, fold_lower, fold_upper, hour_start, month_text, strip_space, wall_clock
 from orderlens.operators import top_k, top_k_per_group
 
 
@@ -282,7 +283,68 @@ ORDER BY total_revenue DESC NULLS LAST, country ASC NULLS FIRST
 
 def daily_stats_as_of(orders: DataFrame, cutoff) -> DataFrame:
     """``daily_stats`` over the rows loaded at or before ``cutoff``."""
-    return daily_stats(orders.where(F.col("loaded_at") <= F.lit(cutoff)))
+    return daily_stats(orders.where(F.col("loaded_at") <= wall_clock(cutoff)))
+
+
+def quarter_starts() -> list[str]:
+    """The first day of each quarter from April 2023 to April 2025, as cutoffs at midnight."""
+    return [f"{year}-{month:02}-01 00:00:00" for year in (2023, 2024, 2025) for month in (1, 4, 7, 10)][1:10]
+
+
+def daily_stats_as_of_many(orders: DataFrame, cutoffs: list) -> DataFrame:
+    """``daily_stats_as_of`` at each of ``cutoffs``, with the cutoff in front.
+
+    The orders are read and aggregated once, by day and by the first cutoff that
+    includes them; only these small sums are then added up for each cutoff.
+    """
+    times = F.array_distinct(F.array_sort(F.array(*map(wall_clock, cutoffs))))
+    sums = (orders.groupBy(day_text("order_date").alias("date"), F.size(F.filter(times, lambda t: t < F.col("loaded_at"))).alias("before"))
+                  .agg(order_count().alias("n"), revenue().alias("r")).where(F.col("before") < F.size(times)))
+    return (sums.select("date", "n", "r", F.explode(F.slice(times, F.col("before") + 1, F.size(times) - F.col("before"))).alias("cutoff"))
+                .groupBy("cutoff", "date").agg(F.sum("n").alias("daily_orders"), F.sum("r").alias("daily_revenue"))
+                .orderBy("cutoff", F.asc_nulls_first("date")))
+
+
+DAILY_STATS_AS_OF_MANY_SQL = """
+WITH cutoffs AS (
+  SELECT unnest(generate_series(TIMESTAMP '2023-04-01', TIMESTAMP '2025-04-01', INTERVAL 3 MONTH)) AS cutoff
+)
+SELECT cutoff, strftime(order_date, '%Y-%m-%d') AS date, count(order_id) AS daily_orders, sum(total_amount) AS daily_revenue
+FROM cutoffs JOIN shop_orders ON loaded_at <= cutoff
+GROUP BY 1, 2
+ORDER BY cutoff, date NULLS FIRST
+"""
+
+
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """How many customers of each first-order month order again in each later month.
+
+    Rows are first reduced to the distinct months of each customer, so a busy
+    customer costs no more than any other.
+    """
+    months = (orders.where(F.col("order_date").isNotNull()).select("customer_id", month_text("order_date").alias("month")).distinct()
+                    .groupBy("customer_id").agg(F.min("month").alias("cohort_month"), F.collect_list("month").alias("months")))
+    active = (months.select("cohort_month", F.explode("months").alias("active_month"))
+                    .groupBy("cohort_month", "active_month").agg(F.count(F.lit(1)).alias("active_customers")))
+    cohort = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return (active.select("cohort_month", "active_month", cohort.alias("cohort_customers"), "active_customers",
+                          (F.col("active_customers") / cohort).alias("retention"))
+                  .orderBy("cohort_month", "active_month"))
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT customer_id, strftime(order_date, '%Y-%m') AS active_month FROM shop_orders WHERE order_date IS NOT NULL
+), cohorts AS (
+  SELECT customer_id, min(active_month) AS cohort_month FROM active GROUP BY customer_id
+), sizes AS (
+  SELECT cohort_month, count(*) AS cohort_customers FROM cohorts GROUP BY cohort_month
+)
+SELECT cohort_month, active_month, cohort_customers, count(*) AS active_customers, count(*) / cohort_customers AS retention
+FROM active JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, active_month, cohort_customers
+ORDER BY cohort_month, active_month
+"""
 
 
 def late_arrivals_by_day(orders: DataFrame, late_after_s: int = 3600) -> DataFrame:

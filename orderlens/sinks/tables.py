@@ -35,7 +35,8 @@ def append_table(df: DataFrame, path: str, batch_col: str = "batch_id") -> DataF
     batch = uuid.uuid4().hex
     df.withColumn(batch_col, F.lit(batch)).write.mode("append").partitionBy(batch_col).parquet(path)
     spark = df.sparkSession
-    return spark.read.parquet(f"{path}/{batch_col}={batch}")
+    schema = df.withColumn(batch_col, F.lit(batch)).schema
+    return spark.read.schema(schema).parquet(path).where(F.col(batch_col) == batch).drop(batch_col)
 
 
 def write_reports(reports: Mapping[str, DataFrame], root: str) -> dict[str, str]:

@@ -15,14 +15,21 @@ from orderlens.sources.tables import ORDER_CSV_SCHEMA
 # Written timestamps carry microseconds so that they read back unchanged.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# Timestamps are read with or without a fraction of a second.
+READ_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+
 # Null marker for reading: the CSV parser hands back this text for an unquoted empty
 # field, which Spark turns into NULL, while a quoted empty field ("") stays empty text.
 _UNQUOTED_EMPTY = "\u0000"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType = ORDER_CSV_SCHEMA,
-             timestamp_format: str = TIMESTAMP_FORMAT, multiline: bool = True) -> DataFrame:
-    """Headed CSV with a declared schema; unparsable fields are NULL and the row stays."""
+             timestamp_format: str = READ_FORMAT, multiline: bool = False) -> DataFrame:
+    """Headed CSV with a declared schema; unparsable fields are NULL and the row stays.
+
+    Large files are split over tasks, unless ``multiline`` says that quoted
+    fields may hold line ends.
+    """
     return (spark.read
             .option("header", True)
             .option("mode", "PERMISSIVE")

@@ -5,8 +5,7 @@ they use a fresh folder under the cluster's shared checkpoint folder, the
 session setting ``spark.checkpoint.dir``: it is reachable from every executor
 and survives the loss of any one of them.  Without that setting they fall back
 to the session's warehouse folder (``spark.sql.warehouse.dir``), where Spark
-itself keeps managed tables.  Nothing is ever written to a machine-local
-temporary folder.
+itself keeps managed tables, which on a cluster must not be a local folder.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir", None)
+        if root and root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            root = None  # on a cluster, a folder of the driver's machine is not shared
     if not root:
         raise RuntimeError("name an output folder explicitly or set spark.checkpoint.dir "
                            "to a shared folder")

@@ -141,9 +141,9 @@ def test_upsert_retry_publishes_rows_staged_before_a_stop(spark, odd, scratch):
     commits = spark.read.parquet(f"{scratch}/commits")
     assert sorted(r["batch_key"] for r in commits.collect()) == ["first", "second"]
     assert commits.agg(F.max("version")).first()[0] == 1
-    # A batch already in the commit log is merged afresh, not taken from its staged rows.
-    sales.upsert_orders(spark, orders.where(F.lit(False)), scratch, "first")
-    assert spark.read.parquet(f"{scratch}/commits").agg(F.max("version")).first()[0] == 2
+    # A batch already in the commit log changes nothing when it is replayed.
+    sales.upsert_orders(spark, orders, scratch, "first")
+    assert spark.read.parquet(f"{scratch}/commits").agg(F.max("version")).first()[0] == 1
     assert sales.current_table(spark, scratch).where(F.col("country") != "from-staged").count() == 0
 
 
