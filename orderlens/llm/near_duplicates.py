@@ -6,12 +6,15 @@ range that a fixed random order picks (optimal densification), so short texts
 get whole sketches too.  Runs of ``ROWS`` ranges make the buckets that similar
 documents share.
 
-A bucket never emits all its pairs.  Its least document is the hub that all
-others are compared with, on the full shingle sets.  Where this leaves several
-components in a bucket, further hubs are taken from the documents outside the
-first one until all of them have been compared, so no link depends on which
-document happened to be the hub.  Documents with equal sets are merged first:
-the nodes of the graph are different sets, named by their hash.
+A bucket never emits all its pairs.  Up to ``HUBS`` of its members, drawn anew for
+each bucket, are hubs that all others are paired with.  Two similar documents meet
+in about ten buckets; in all but crowded ones every member is a hub, and in large
+groups both meet many different hubs.  Pairs whose sketches rule out a link are
+dropped, and all others are compared on their full shingle sets.  Documents with
+equal sets are merged first: the nodes of the graph are different sets, named by
+their hash.
+
+Tables that grow with the corpus are joined by sorting and never broadcast.
 """
 
 from __future__ import annotations
@@ -32,8 +35,10 @@ from orderlens.llm.scratch import Scratch
 #: 32 bands of 5 ranges: two documents of similarity 0.8 share none with probability 3e-6.
 ROWS, BANDS = 5, 32
 BINS = ROWS * BANDS
-#: Hubs taken from a bucket in the second round; as many times more in each later one.
-MORE_HUBS = 8
+#: Hubs of a bucket.
+HUBS = 8
+#: Sets of this size or more need this many equal ranges: five standard deviations below a similarity of 0.8.
+SKETCHED, EQUAL = 300, 98
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -75,8 +80,8 @@ def _probes() -> tuple[np.ndarray, np.ndarray]:
     return rng.integers(0, BINS, BINS), rng.choice(steps, BINS)
 
 
-def bucket_keys(sets: list[np.ndarray]) -> np.ndarray:
-    """``BANDS`` bucket keys for each non-empty set."""
+def sketch_sets(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """``BANDS`` bucket keys, and the last byte of each range's least hash, for each non-empty set."""
     least = np.zeros((len(sets), BINS), np.uint64)
     full = np.zeros((len(sets), BINS), bool)
     for i, hashes in enumerate(sets):
@@ -96,7 +101,7 @@ def bucket_keys(sets: list[np.ndarray]) -> np.ndarray:
     keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(sets), BANDS)).copy()
     for i in range(ROWS):
         keys = keys * np.uint64(0x9E3779B97F4A7C15) + least[:, i::ROWS]
-    return mix(keys)
+    return mix(keys), least.astype(np.uint8)
 
 
 def _sketch(size: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -104,11 +109,12 @@ def _sketch(size: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Recor
         for block in text_blocks(batches):
             sets = shingle_sets(block["text"], size)
             some = np.array([len(x) > 0 for x in sets])
-            keys = bucket_keys([x for x in sets if len(x)]).view(np.int64).ravel()
+            keys, marks = sketch_sets([x for x in sets if len(x)])
             yield pa.record_batch({
                 "doc_id": block["doc_id"], "n_shingles": np.array([len(x) for x in sets], np.int64),
                 "node": set_names(sets),
-                "buckets": pa.ListArray.from_arrays(pa.array(running(some * BANDS), pa.int32()), pa.array(keys))})
+                "buckets": pa.ListArray.from_arrays(pa.array(running(some * BANDS), pa.int32()), pa.array(keys.view(np.int64).ravel())),
+                "marks": pa.ListArray.from_arrays(pa.array(running(some * BINS), pa.int32()), pa.array(marks.view(np.int8).ravel()))})
     return sketch
 
 
@@ -123,22 +129,23 @@ def _sets(size: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordB
 
 
 def components(scratch: Scratch, links: DataFrame, name: str) -> DataFrame:
-    """Least node reachable over ``links`` (a, b) for each linked node: node, component.
+    """A common node for all nodes that ``links`` (a, b) connect: node, component.
 
-    Every round takes the least label among a node's neighbours and then that
-    label's own label, so long chains shorten quickly.
+    Every round moves each node to the least node within two steps and keeps
+    only the links between different ones, so even long chains end in few rounds.
     """
-    both = scratch.keep(f"{name}-both", links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("component"))
-    labels = scratch.keep(f"{name}-0", labels)
+    labels = None
     for step in count(1):
-        near = (both.join(labels.withColumnRenamed("node", "b"), "b")
-                    .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near")))
-        lower = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("at"))
-        above = labels.select(F.col("node").alias("at"), F.col("component").alias("up"))
-        moved = scratch.keep(f"{name}-{step}", lower.join(above, "at").select("node", F.least("at", "up").alias("component"), "old"))
-        labels = moved.select("node", "component")
-        if moved.where("component < old").isEmpty():
+        ends = links.select("a", "b").union(links.select("b", "a"))
+        near = ends.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("at"))
+        moved = scratch.keep(f"{name}-moved-{step}", near.join(near.select(F.col("node").alias("at"), F.col("at").alias("to")), "at").select("node", "to"))
+        labels = (moved.withColumnRenamed("to", "component") if labels is None else
+                  labels.join(moved.withColumnRenamed("node", "component"), "component", "left")
+                        .select("node", F.coalesce("to", "component").alias("component")))
+        links = scratch.keep(f"{name}-links-{step}", links.join(moved.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
+                             .join(moved.select(F.col("node").alias("b"), F.col("to").alias("y")), "b")
+                             .where("x <> y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct())
+        if links.isEmpty():
             return labels
 
 
@@ -147,19 +154,14 @@ def _close(percent: int) -> Column:
     return 100 * F.least("n_shingles", "hub_shingles") >= percent * F.greatest("n_shingles", "hub_shingles")
 
 
-def _confirm(scratch: Scratch, docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, percent: int, name: str) -> DataFrame:
-    """Those ``pairs`` (node, hub) whose full shingle sets are similar enough, as links (a, b)."""
-    used = pairs.select("node").union(pairs.select("hub")).distinct()
-    ids = scratch.keep(f"{name}-ids", nodes.join(used, "node", "left_semi").select("doc_id"))
-    sets = scratch.keep(f"{name}-sets", docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-                        .mapInArrow(_sets(size), "node long, shingles array<long>"))
+def _confirm(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Those ``pairs`` (node, hub) whose full shingle ``sets`` are similar enough, as links (a, b)."""
+    hubs = pairs.select(F.col("hub").alias("node")).distinct().hint("merge")
+    hub_sets = sets.join(hubs, "node", "left_semi").select(F.col("node").alias("hub"), F.col("shingles").alias("hub_set"))
     shared = F.size(F.array_intersect("shingles", "hub_set"))
-    links = (pairs.join(sets, "node").join(sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_set")), "hub")
-                  .where(100 * shared >= percent * (F.size("shingles") + F.size("hub_set") - shared))
-                  .select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    links = scratch.keep(f"{name}-links", links)
-    scratch.drop(f"{name}-sets")
-    return links
+    return (pairs.join(sets.hint("merge"), "node").join(hub_sets.hint("merge"), "hub")
+                 .where(100 * shared >= percent * (F.size("shingles") + F.size("hub_set") - shared))
+                 .select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
 
 def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -175,38 +177,29 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     """
     scratch = Scratch(docs.sparkSession, "near_duplicates")
     sketches = scratch.keep("sketches", docs.select("doc_id", "text").mapInArrow(
-        _sketch(size), "doc_id long, n_shingles long, node long, buckets array<long>"))
+        _sketch(size), "doc_id long, n_shingles long, node long, buckets array<long>, marks array<tinyint>"))
     nodes = scratch.keep("nodes", sketches.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("buckets").alias("buckets")))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("buckets").alias("buckets"), F.first("marks").alias("marks")))
 
     shared = nodes.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
-    hubs = (shared.groupBy("bucket").agg(F.min(F.struct("node", "n_shingles")).alias("hub"), F.max("node").alias("last"))
-                  .where("hub.node < last").select("bucket", F.col("hub.node").alias("hub"), F.col("hub.n_shingles").alias("hub_shingles")))
-    members = scratch.keep("members", shared.join(hubs, "bucket"))
-    pairs = scratch.keep("pairs-0", members.where((F.col("node") != F.col("hub")) & _close(percent)).select("node", "hub").distinct())
-    links = _confirm(scratch, docs, nodes, pairs, size, percent, "round-0")
-    labels = components(scratch, links, "labels-0")
-
-    members = members.select("bucket", "node", "n_shingles")
-    for step in count(1):
-        labelled = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        mixed = (labelled.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"))
-                         .where("first < last").select("bucket", "first"))
-        apart = scratch.keep(f"apart-{step}", labelled.join(mixed, "bucket"))
-        slots = (apart.where("component <> first").groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(MORE_HUBS ** step)))
-                      .agg(F.min(F.struct("node", "n_shingles", "component")).alias("hub"), F.count("*").alias("waiting")))
-        slots = scratch.keep(f"hubs-{step}", slots.select("bucket", "waiting", F.col("hub.node").alias("hub"),
-                                                          F.col("hub.n_shingles").alias("hub_shingles"), F.col("hub.component").alias("hub_component")))
-        fresh = (apart.join(slots, "bucket").where((F.col("component") != F.col("hub_component")) & _close(percent))
-                      .select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub")).distinct())
-        fresh = scratch.keep(f"pairs-{step}", fresh.join(pairs, ["node", "hub"], "left_anti"))
-        if not fresh.isEmpty():
-            found = _confirm(scratch, docs, nodes, fresh, size, percent, f"round-{step}")
-            pairs, links = pairs.union(fresh), links.union(found)
-            if not found.isEmpty():
-                labels = components(scratch, links, f"labels-{step}")
-        if slots.where("waiting > 1").isEmpty():
-            break
+    several = shared.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("bucket")
+    members = scratch.keep("members", shared.join(several.hint("merge"), "bucket"))
+    turn = F.xxhash64("node", "bucket")
+    hubs = (members.groupBy("bucket", F.pmod(turn, F.lit(HUBS))).agg(F.min_by("node", turn).alias("hub"), F.min_by("n_shingles", turn).alias("hub_shingles"))
+                   .select("bucket", "hub", "hub_shingles"))
+    pairs = (members.join(hubs.hint("merge"), "bucket").where((F.col("node") != F.col("hub")) & _close(percent))
+                    .select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub"), F.least("n_shingles", "hub_shingles").alias("least")).distinct())
+    marks = nodes.select("node", "marks").hint("merge")
+    equal = F.aggregate(F.zip_with("marks", "hub_marks", lambda a, b: (a == b).cast("int")), F.lit(0), lambda a, b: a + b)
+    likely = (pairs.join(marks, "node").join(marks.select(F.col("node").alias("hub"), F.col("marks").alias("hub_marks")), "hub")
+                   .where((F.col("least") < SKETCHED) | (80 * equal >= EQUAL * percent)).select("node", "hub"))
+    pairs = scratch.keep("pairs", likely)
+    ids = nodes.join(pairs.select("node").union(pairs.select("hub")).distinct().hint("merge"), "node", "left_semi").select("doc_id")
+    sets = scratch.keep("sets", docs.select("doc_id", "text").join(scratch.keep("ids", ids).hint("merge"), "doc_id", "left_semi")
+                        .mapInArrow(_sets(size), "node long, shingles array<long>"))
+    links = scratch.keep("links", _confirm(sets, pairs, percent))
+    scratch.drop("sets")
+    labels = components(scratch, links, "labels")
 
     group = nodes.select("node", "doc_id").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = group.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -216,6 +209,13 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.equal_null("doc_id", component).alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each group that :func:`find_near_duplicates` finds; rows without a doc_id all stay."""
+    scratch = Scratch(docs.sparkSession, "surplus")
+    surplus = scratch.keep("ids", find_near_duplicates(docs).where("not kept").select("doc_id").distinct())
+    return docs.join(surplus.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def linked_documents(spark: SparkSession, source: str) -> DataFrame:
     """Groups of the whole ``documents`` table in ``source``, by runs of four words."""
     return find_near_duplicates(spark.read.parquet(f"{source}/documents.parquet"), size=4)

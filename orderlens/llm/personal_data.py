@@ -123,7 +123,7 @@ def redact(docs: DataFrame) -> DataFrame:
             x["end"].alias("at"), F.concat(done["parts"], F.array(F.substring(text, done["at"] + 1, x["start"] - done["at"]),
                                                                   F.concat(F.lit("["), F.upper(x["kind"]), F.lit("]")))).alias("parts"))),
                       lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.xxhash64("text") == F.col("span_text")), "left")
+    joined = docs.join(found.hint("merge"), F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.xxhash64("text") == F.col("span_text")), "left")
     return joined.withColumn("text", F.when(F.col("found_spans").isNull(), text).otherwise(cut)).select(*docs.columns)
 
 
