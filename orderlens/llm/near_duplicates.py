@@ -6,13 +6,13 @@ range that a fixed random order picks (optimal densification), so short texts
 get whole sketches too.  Runs of ``ROWS`` ranges make the buckets that similar
 documents share.
 
-A bucket never emits all its pairs.  Up to ``HUBS`` of its members, drawn anew for
-each bucket, are hubs that all others are paired with.  Two similar documents meet
-in about ten buckets; in all but crowded ones every member is a hub, and in large
-groups both meet many different hubs.  Pairs whose sketches rule out a link are
-dropped, and all others are compared on their full shingle sets.  Documents with
-equal sets are merged first: the nodes of the graph are different sets, named by
-their hash.
+A bucket never emits all its pairs.  A few of its members, drawn anew for each
+bucket, are hubs that the others are paired with.  This joins nearly all of a large
+group at once.  A second round takes many more hubs in the buckets that still hold
+several groups, and pairs only members of different groups, so that loosely linked
+documents are found as well.  Pairs whose sketches rule out a link are dropped, and
+all others are compared on their full shingle sets.  Documents with equal sets are
+merged first: the nodes of the graph are different sets, named by their hash.
 
 Tables that grow with the corpus are joined by sorting and never broadcast.
 """
@@ -35,10 +35,10 @@ from orderlens.llm.scratch import Scratch
 #: 32 bands of 5 ranges: two documents of similarity 0.8 share none with probability 3e-6.
 ROWS, BANDS = 5, 32
 BINS = ROWS * BANDS
-#: Hubs of a bucket.
-HUBS = 8
+#: Hubs of a bucket in each round.
+HUBS = (2, 32)
 #: Sets of this size or more need this many equal ranges: five standard deviations below a similarity of 0.8.
-SKETCHED, EQUAL = 300, 98
+SKETCHED, EQUAL = 25, 98
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -149,9 +149,23 @@ def components(scratch: Scratch, links: DataFrame, name: str) -> DataFrame:
             return labels
 
 
-def _close(percent: int) -> Column:
-    """Whether two sets are near enough in size to be linked."""
-    return 100 * F.least("n_shingles", "hub_shingles") >= percent * F.greatest("n_shingles", "hub_shingles")
+def _candidates(members: DataFrame, nodes: DataFrame, hubs: int, percent: int) -> DataFrame:
+    """Pairs (node, hub) in a bucket that belong to different components and whose sizes and sketches allow a link.
+
+    ``members`` has bucket, node, n_shingles and component; each bucket has up to ``hubs`` hubs.
+    """
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("bucket")
+    members = members.join(mixed.hint("merge"), "bucket")
+    turn = F.xxhash64("node", "bucket")
+    chosen = (members.groupBy("bucket", F.pmod(turn, F.lit(hubs))).agg(F.min(F.struct(turn.alias("turn"), "node", "n_shingles", "component")).alias("hub"))
+                     .select("bucket", F.col("hub.node").alias("hub"), F.col("hub.n_shingles").alias("hub_shingles"), F.col("hub.component").alias("hub_component")))
+    close = 100 * F.least("n_shingles", "hub_shingles") >= percent * F.greatest("n_shingles", "hub_shingles")
+    pairs = (members.join(chosen.hint("merge"), "bucket").where((F.col("component") != F.col("hub_component")) & close)
+                    .select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub"), F.least("n_shingles", "hub_shingles").alias("least")).distinct())
+    marks = nodes.select("node", "marks").hint("merge")
+    equal = F.aggregate(F.zip_with("marks", "hub_marks", lambda a, b: (a == b).cast("int")), F.lit(0), lambda a, b: a + b)
+    return (pairs.join(marks, "node").join(marks.select(F.col("node").alias("hub"), F.col("marks").alias("hub_marks")), "hub")
+                 .where((F.col("least") < SKETCHED) | (80 * equal >= EQUAL * percent)).select("node", "hub"))
 
 
 def _confirm(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -184,22 +198,18 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     shared = nodes.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
     several = shared.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("bucket")
     members = scratch.keep("members", shared.join(several.hint("merge"), "bucket"))
-    turn = F.xxhash64("node", "bucket")
-    hubs = (members.groupBy("bucket", F.pmod(turn, F.lit(HUBS))).agg(F.min_by("node", turn).alias("hub"), F.min_by("n_shingles", turn).alias("hub_shingles"))
-                   .select("bucket", "hub", "hub_shingles"))
-    pairs = (members.join(hubs.hint("merge"), "bucket").where((F.col("node") != F.col("hub")) & _close(percent))
-                    .select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub"), F.least("n_shingles", "hub_shingles").alias("least")).distinct())
-    marks = nodes.select("node", "marks").hint("merge")
-    equal = F.aggregate(F.zip_with("marks", "hub_marks", lambda a, b: (a == b).cast("int")), F.lit(0), lambda a, b: a + b)
-    likely = (pairs.join(marks, "node").join(marks.select(F.col("node").alias("hub"), F.col("marks").alias("hub_marks")), "hub")
-                   .where((F.col("least") < SKETCHED) | (80 * equal >= EQUAL * percent)).select("node", "hub"))
-    pairs = scratch.keep("pairs", likely)
-    ids = nodes.join(pairs.select("node").union(pairs.select("hub")).distinct().hint("merge"), "node", "left_semi").select("doc_id")
-    sets = scratch.keep("sets", docs.select("doc_id", "text").join(scratch.keep("ids", ids).hint("merge"), "doc_id", "left_semi")
+    ids = scratch.keep("ids", nodes.join(members.select("node").distinct().hint("merge"), "node", "left_semi").select("doc_id"))
+    sets = scratch.keep("sets", docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi")
                         .mapInArrow(_sets(size), "node long, shingles array<long>"))
-    links = scratch.keep("links", _confirm(sets, pairs, percent))
+
+    grouped, links = members.withColumn("component", F.col("node")), None
+    for step, hubs in enumerate(HUBS, 1):
+        pairs = scratch.keep(f"pairs-{step}", _candidates(grouped, nodes, hubs, percent))
+        found = scratch.keep(f"links-{step}", _confirm(sets, pairs, percent))
+        links = found if links is None else links.union(found)
+        labels = components(scratch, links, f"labels-{step}")
+        grouped = members.join(labels.hint("merge"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     scratch.drop("sets")
-    labels = components(scratch, links, "labels")
 
     group = nodes.select("node", "doc_id").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = group.groupBy("component").agg(F.min("doc_id").alias("component_id"))
