@@ -40,18 +40,18 @@ def _spans(text: Column, kind: str, probe: str, form: str) -> Column:
                                                      F.right(F.substring(whole, F.lit(1), F.length(whole) - F.length(value)), F.lit(40)).alias("before")))
     placed = F.aggregate(found, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans")), lambda done, x: F.struct(
         (done["at"] + x["length"]).alias("at"),
-        F.array_append(done["spans"], F.struct(
+        F.when(_valid(kind, x["value"]), F.array_append(done["spans"], F.struct(
             (done["at"] + x["length"] - F.length(x["value"])).alias("start"), (done["at"] + x["length"]).alias("end"), F.lit(kind).alias("kind"),
-            x["value"].alias("value"), F.lower(F.regexp_extract(x["before"], r"([^\s]+\s*)$", 1)).alias("context"))).alias("spans")))
+            x["value"].alias("value"), F.lower(F.regexp_extract(x["before"], r"([^\s]+\s*)$", 1)).alias("context")))).otherwise(done["spans"]).alias("spans")))
     return F.when(text.rlike(probe), placed["spans"]).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
-def _valid(span: Column) -> Column:
-    digits = F.regexp_replace(span["value"], "[^0-9]", "")
+def _valid(kind: str, value: Column) -> Column:
+    """Whether a match of this kind's form is one; only these are gathered, as long texts may hold very many numbers."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
     too_big = r"(?:^|\.)0*(?:[1-9][0-9]{3,}|[3-9][0-9]{2}|2[6-9][0-9]|25[6-9])(?:\.|$)"
-    return (F.when(span["kind"] == "ip", ~span["value"].rlike(too_big))
-             .when(span["kind"] == "card", F.length(digits).between(12, 19) & F.call_function("luhn_check", digits))
-             .when(span["kind"] == "phone", F.length(digits).between(9, 15)).otherwise(True))
+    return {"ip": ~value.rlike(too_big), "card": F.length(digits).between(12, 19) & F.call_function("luhn_check", digits),
+            "phone": F.length(digits).between(9, 15)}.get(kind, F.lit(True))
 
 
 def find_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
@@ -61,7 +61,7 @@ def find_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
     found = docs.select("doc_id", F.xxhash64("text").alias("content"), *[x.alias(kind) for kind, x in zip(KINDS, every)],
                         _spans(text, "id", *OTHER).alias("other"))
     found = scratch.keep("found", found).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "content", F.filter(F.concat(*KINDS), _valid).alias("base"), "other")
+        F.monotonically_increasing_id().alias("row"), "doc_id", "content", F.concat(*KINDS).alias("base"), "other")
     found = scratch.keep("valid", found)
 
     free = F.filter("other", lambda x: ~F.exists("base", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
