@@ -127,8 +127,9 @@ def test_quality_counts(docs):
 
 
 def test_lines_that_a_host_repeats_do_not_count(spark):
-    menu = long_text(99, 40)
-    rows = [(i, f"{menu}\n{long_text(i, 25)}", "a") for i in range(12)] + [(50, f"{menu}\n{long_text(50, 25)}", "b")]
+    letters = lambda seed, n: long_text(seed, n).translate(str.maketrans("0123456789", "abcdefghij"))  # as numbers count as alike
+    menu = letters(99, 40)
+    rows = [(i, f"{menu}\n{letters(i, 25)}", "a") for i in range(12)] + [(50, f"{menu}\n{letters(50, 25)}", "b")]
     kept = rows_of(quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string"), most_docs=10))
     assert [i for i, r in kept.items() if r["kept"]] == [50]
     assert kept[0]["n_frequent_words"] == 40 and kept[50]["n_frequent_words"] == 0
