@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.sources.csv import TIMESTAMP_FORMAT
+from orderlens.sources.paths import MARKED
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet to ``path`` (replacing earlier output by default)."""
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).options(**MARKED)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -1,10 +1,13 @@
-"""Reading tables that may not have been written yet."""
+"""Finding out what has been written, and removing what is no longer needed."""
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+#: Write options that leave a ``_SUCCESS`` marker even where the cluster's settings switch it off.
+MARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was ever written there."""
@@ -29,3 +32,9 @@ def write_finished(spark: SparkSession, path: str) -> bool:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return False
         raise
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run wrote itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -29,7 +29,7 @@ from orderlens.plans import exports as X
 from orderlens.plans import readings as rd
 from orderlens.plans import runs, sales
 from orderlens.sources.tables import ORDER_CSV_SCHEMA
-from orderlens.streaming.runner import all_batches, latest_batch, run_available, write_batch_part
+from orderlens.streaming.runner import all_batches, latest_batch, report_writer, run_available, write_batch_part
 from orderlens.streaming.sources import file_records_stream, order_rows_stream, readings_stream
 
 DAILY_SCHEMA = "date string, daily_orders bigint, daily_revenue double"
@@ -44,7 +44,7 @@ LOADED_EXPORTS_SCHEMA = StructType(ORDER_CSV_SCHEMA.fields + [StructField("file"
 def _complete_report(report: DataFrame, job_root: str, name: str) -> None:
     """Keep ``report`` (a streaming aggregate) published as a whole after every micro-batch."""
     writer = (report.writeStream.outputMode("complete")
-              .foreachBatch(lambda df, batch_id: write_batch_part(df, f"{job_root}/report", batch_id)))
+              .foreachBatch(report_writer(f"{job_root}/report")))
     run_available(writer, f"{job_root}/checkpoint", name)
 
 

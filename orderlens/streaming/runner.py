@@ -13,11 +13,13 @@ is lost or counted twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderlens.sources.paths import read_parquet_if_present, write_finished
+from orderlens.sources.paths import MARKED, read_parquet_if_present, remove_folder, write_finished
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
@@ -34,7 +36,23 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
 
 def write_batch_part(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``<path>/batch_id=<id>``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    df.write.mode("overwrite").options(**MARKED).parquet(f"{path}/batch_id={batch_id}")
+
+
+def report_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for complete results: each one replaces those before it.
+
+    The last two parts stay, so that a reader of the previous result can finish.
+    Only parts that this run wrote are removed.
+    """
+    written: list[int] = []
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_batch_part(df, path, batch_id)
+        written.append(batch_id)
+        if len(written) > 2:
+            remove_folder(df.sparkSession, f"{path}/batch_id={written.pop(0)}")
+    return write
 
 
 def all_batches(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -9,8 +9,8 @@ declared, never inferred, because a stream cannot rescan its input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from orderlens.sources.files import file_records
 from orderlens.sources.tables import READINGS_SCHEMA, SHOP_ORDERS_SCHEMA, TEXT_FILES_SCHEMA
 
 
@@ -49,6 +49,4 @@ def raw_text_files_stream(spark: SparkSession, landing: str, max_files_per_trigg
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(landing, wholetext=True)
-    return files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("text"),
-                        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"))
+    return file_records(reader.text(landing, wholetext=True))

@@ -83,3 +83,18 @@ def test_sample_does_not_depend_on_file_splits(spark, sf001):
     total = shop_orders(spark, sf001).count()
     drawn = approx.sampled_country_revenue(shop_orders(spark, sf001), 0.1).agg(F.sum("sampled_rows")).first()[0]
     assert 0.08 * total < drawn < 0.12 * total
+
+
+def test_normalized_reports_join_spellings(spark):
+    # Made-up orders for the test.
+    rows = [(1, "p1", 1, "usa", 2.0), (2, " P1", 2, " USA", 3.0), (3, "P2", 1, "China  ", 4.0)]
+    orders = spark.createDataFrame(rows, "order_id long, product_id string, quantity int, country string, total_amount double")
+    countries = sales_plans.country_stats_normalized(orders).collect()
+    assert [(r.country, r.total_orders, r.total_revenue, r.total_items_sold) for r in countries] == [("usa", 2, 5.0, 3), ("china", 1, 4.0, 1)]
+    assert {r.product_id for r in sales_plans.product_stats_normalized(orders).collect()} == {"P1", "P2"}
+
+
+def test_order_value_quantiles_are_close_in_rank(spark):
+    orders = spark.range(1, 2002).selectExpr("'USA' country", "cast(id as double) total_amount")
+    found = approx.approx_order_value_quantiles(orders).first()
+    assert abs(found.median_amount - 1001) <= 2 and abs(found.p90_amount - 1801) <= 2

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
 
 from orderlens.plans import runs
-from orderlens.sources import run_logs, run_manifest
+from orderlens.sources import run_logs, run_manifest, text_files
 
 NUM = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
 
@@ -125,3 +126,27 @@ def test_cache_speedup_pairs_plain_and_cached_labels(spark):
                      pt / ct if ct != 0 else None))
     assert got == want
     assert [g[0] for g in got] == ["1 node", "5 nodes"]
+
+
+def test_logs_are_read_from_a_folder(spark, scratch):
+    folder = os.path.join(scratch.removeprefix("file:"), "logs")
+    os.makedirs(folder)
+    # Made-up logs for the test.
+    for name, text in {"a.log": "start\n[TIME] 2.5\n[MEMORY] 10 MB\n", "b.log": "[TIME] 3\n[TIME] 4\n", "c.txt": "[TIME] 9\n"}.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    latest = runs.log_latest_metrics(runs.log_metric_lines(runs.log_lines(text_files(spark, folder, "*.log")))).collect()
+    assert {r.file.rsplit("/", 1)[1]: (r.time_s, r.memory_mb) for r in latest} == {"a.log": (2.5, 10.0), "b.log": (4.0, None)}
+
+
+def test_log_summary_failures_and_orphans(spark):
+    # Made-up logs for the test.
+    logs = spark.createDataFrame([("a", "x\n[TIME] 1\n[MEMORY] 2 MB\n", None), ("b", "[TIME] soon\n", None), ("c", "", None)],
+                                 "file string, text string, written_at timestamp_ntz")
+    summary = {r.file: tuple(r)[1:] for r in runs.log_file_summary(logs).collect()}
+    assert summary == {"a": (3, 1, 1, 0, 25), "b": (1, 1, 0, 1, 12), "c": (0, 0, 0, 0, 0)}
+    lines = runs.log_lines(logs)
+    assert [(r.file, r.line) for r in runs.metric_parse_failures(lines).collect()] == [("b", "[TIME] soon")]
+    manifest = spark.createDataFrame([("b", 1, "one")], "file string, position int, label string")
+    orphans = runs.orphan_logs(logs, manifest, runs.log_latest_metrics(runs.log_metric_lines(lines))).collect()
+    assert {r.file: r.has_metrics for r in orphans} == {"a": True, "c": False}

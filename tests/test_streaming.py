@@ -112,3 +112,17 @@ def test_latest_batch_passes_over_a_part_whose_write_did_not_finish(spark, scrat
     write_batch_part(spark.createDataFrame([("2024-01-01", 2)], schema), f"{scratch}/report", 1)
     got = [tuple(r) for r in latest_batch(spark, f"{scratch}/report", schema).collect()]
     assert got == [("2024-01-01", 2)]
+
+
+def test_reports_do_not_need_the_cluster_s_success_marker(spark, scratch):
+    from orderlens.streaming.runner import latest_batch, report_writer
+    schema, write = "day string, n bigint", report_writer(f"{scratch}/report")
+    marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    spark.conf.set(marker, "false")
+    try:
+        for batch in range(4):
+            write(spark.createDataFrame([("2024-01-01", batch)], schema), batch)
+    finally:
+        spark.conf.unset(marker)
+    assert [r.n for r in latest_batch(spark, f"{scratch}/report", schema).collect()] == [3]
+    assert sorted(r.batch_id for r in spark.read.parquet(f"{scratch}/report").collect()) == [2, 3]
