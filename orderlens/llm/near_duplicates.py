@@ -8,11 +8,12 @@ documents share.
 
 A bucket never emits all its pairs.  A few of its members, drawn anew for each
 bucket, are hubs that the others are paired with.  This joins nearly all of a large
-group at once.  A second round takes many more hubs in the buckets that still hold
-several groups, and pairs only members of different groups, so that loosely linked
-documents are found as well.  Pairs whose sketches rule out a link are dropped, and
-all others are compared on their full shingle sets.  Documents with equal sets are
-merged first: the nodes of the graph are different sets, named by their hash.
+group at once.  Pairs whose sketches rule out a link are dropped, and all others are
+compared on their full shingle sets.  Where the other members of a bucket still
+belong to several groups, they are compared with each other inside the tasks, which
+emit only links, so that a document linked with a single other one is found as well.
+Documents with equal sets are merged first: the nodes of the graph are different
+sets, named by their hash.
 
 Tables that grow with the corpus are joined by sorting and never broadcast.
 """
@@ -35,8 +36,10 @@ from orderlens.llm.scratch import Scratch
 #: 32 bands of 5 ranges: two documents of similarity 0.8 share none with probability 3e-6.
 ROWS, BANDS = 5, 32
 BINS = ROWS * BANDS
-#: Hubs of a bucket in each round.
-HUBS = (2, 32)
+#: Hubs of a bucket.
+HUBS = 2
+#: Shingles in a slice of a bucket, which bounds a worker's memory, and sets that are compared with all others at once.
+SLICE, ASKED = 1_000_000, 32
 #: Sets of this size or more need this many equal ranges: five standard deviations below a similarity of 0.8.
 SKETCHED, EQUAL = 25, 98
 
@@ -149,6 +152,13 @@ def components(scratch: Scratch, links: DataFrame, name: str) -> DataFrame:
             return labels
 
 
+def _hubs(members: DataFrame, hubs: int) -> DataFrame:
+    """Up to ``hubs`` members of each bucket, always the same ones: bucket, hub, hub_shingles and hub_component."""
+    turn = F.xxhash64("node", "bucket")
+    return (members.groupBy("bucket", F.pmod(turn, F.lit(hubs))).agg(F.min(F.struct(turn.alias("turn"), "node", "n_shingles", "component")).alias("hub"))
+                   .select("bucket", F.col("hub.node").alias("hub"), F.col("hub.n_shingles").alias("hub_shingles"), F.col("hub.component").alias("hub_component")))
+
+
 def _candidates(members: DataFrame, nodes: DataFrame, hubs: int, percent: int) -> DataFrame:
     """Pairs (node, hub) in a bucket that belong to different components and whose sizes and sketches allow a link.
 
@@ -156,9 +166,7 @@ def _candidates(members: DataFrame, nodes: DataFrame, hubs: int, percent: int) -
     """
     mixed = members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("bucket")
     members = members.join(mixed.hint("merge"), "bucket")
-    turn = F.xxhash64("node", "bucket")
-    chosen = (members.groupBy("bucket", F.pmod(turn, F.lit(hubs))).agg(F.min(F.struct(turn.alias("turn"), "node", "n_shingles", "component")).alias("hub"))
-                     .select("bucket", F.col("hub.node").alias("hub"), F.col("hub.n_shingles").alias("hub_shingles"), F.col("hub.component").alias("hub_component")))
+    chosen = _hubs(members, hubs)
     close = 100 * F.least("n_shingles", "hub_shingles") >= percent * F.greatest("n_shingles", "hub_shingles")
     pairs = (members.join(chosen.hint("merge"), "bucket").where((F.col("component") != F.col("hub_component")) & close)
                     .select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub"), F.least("n_shingles", "hub_shingles").alias("least")).distinct())
@@ -178,6 +186,57 @@ def _confirm(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                  .select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
 
+def link_sets(nodes: np.ndarray, groups: np.ndarray, shingles: np.ndarray, starts: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect all ``groups`` of ``nodes`` between which a pair of sets is similar enough.
+
+    Each set is compared with all others, those made of the commonest shingles first:
+    an original thus joins its copies before these are compared with each other.  Sets
+    that have joined one group, the largest after the first step, need not be: all sets
+    outside it are compared with them.
+    """
+    codes = np.unique(shingles, return_inverse=True)[1]
+    sizes, common = np.diff(starts), np.bincount(codes)
+    groups, links, home = np.unique(groups, return_inverse=True)[1], [], None
+    waiting = np.argsort(-np.add.reduceat(common[codes], starts[:-1]) / sizes, kind="stable")
+    while len(waiting):
+        asked, waiting = waiting[:ASKED], waiting[ASKED:]
+        held = np.zeros((len(common), len(asked)), np.uint8)
+        for i, row in enumerate(asked):
+            held[codes[starts[row]:starts[row + 1]], i] = 1
+        shared = np.add.reduceat(held[codes], starts[:-1], axis=0, dtype=np.int32)
+        near = 100 * shared >= percent * (sizes[:, None] + sizes[asked] - shared)
+        for i, row in enumerate(asked):
+            for other in np.flatnonzero(near[:, i] & (groups != groups[row])):
+                if groups[other] != groups[row]:
+                    links.append((int(nodes[row]), int(nodes[other])))
+                    groups[groups == groups[other]] = groups[row]
+        if home is None:
+            home = np.flatnonzero(groups == np.bincount(groups).argmax())[0]
+        waiting = waiting[groups[waiting] != groups[home]]
+    return links
+
+
+def _link_rest(members: DataFrame, sets: DataFrame, hubs: int, percent: int) -> DataFrame:
+    """Links (a, b) between members of a bucket that belong to different components and are both no hubs.
+
+    Large buckets are dealt into slices, and every two slices are compared in a task of their own.
+    """
+    rest = members.join(_hubs(members, hubs).select("bucket", F.col("hub").alias("node")).hint("merge"), ["bucket", "node"], "left_anti")
+    mixed = (rest.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.sum("n_shingles").alias("n"))
+                 .where("a < b").select("bucket", F.ceil(F.col("n") / SLICE).cast("int").alias("slices")))
+    own, other = F.pmod(F.xxhash64("node"), "slices").cast("int"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    dealt = (rest.join(mixed.hint("merge"), "bucket").select("bucket", "node", "component", "slices", own.alias("own"), other.alias("other"))
+                 .where("slices = 1 or own <> other").select("bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "node", "component"))
+
+    def link(part: pa.Table) -> pa.Table:
+        lists = part["shingles"].combine_chunks()
+        starts = np.asarray(lists.offsets, dtype=np.int64)
+        links = link_sets(np.asarray(part["node"]), np.asarray(part["component"]), np.asarray(lists.flatten()), starts - starts[0], percent)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return dealt.join(sets.hint("merge"), "node").groupBy("bucket", "x", "y").applyInArrow(link, "a long, b long")
+
+
 def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by a similarity of ``percent`` or more.
 
@@ -202,13 +261,12 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     sets = scratch.keep("sets", docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi")
                         .mapInArrow(_sets(size), "node long, shingles array<long>"))
 
-    grouped, links = members.withColumn("component", F.col("node")), None
-    for step, hubs in enumerate(HUBS, 1):
-        pairs = scratch.keep(f"pairs-{step}", _candidates(grouped, nodes, hubs, percent))
-        found = scratch.keep(f"links-{step}", _confirm(sets, pairs, percent))
-        links = found if links is None else links.union(found)
-        labels = components(scratch, links, f"labels-{step}")
-        grouped = members.join(labels.hint("merge"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    pairs = scratch.keep("pairs", _candidates(members.withColumn("component", F.col("node")), nodes, HUBS, percent))
+    links = scratch.keep("links-hubs", _confirm(sets, pairs, percent))
+    labels = components(scratch, links, "labels-hubs")
+    grouped = members.join(labels.hint("merge"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    links = links.union(scratch.keep("links-rest", _link_rest(grouped, sets, HUBS, percent)))
+    labels = components(scratch, links, "labels")
     scratch.drop("sets")
 
     group = nodes.select("node", "doc_id").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -70,10 +70,11 @@ def test_near_duplicates_are_those_of_all_pairs(docs, size):
         i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
-def test_loosely_linked_copies_stay_one_group(spark):
+@pytest.mark.parametrize("copies", [100, 2000])
+def test_loosely_linked_copies_stay_one_group(spark, copies):
     """Every copy is linked with the original only, which is one of many in its buckets."""
     base, rng, rows = long_text(5, 400).split(), np.random.default_rng(6), []
-    for i in range(100):
+    for i in range(copies):
         changed = set(rng.choice(np.arange(5, 390, 6), 8 if i else 0, replace=False))
         rows.append((i, " ".join(f"v{i}" if k in changed else word for k, word in enumerate(base))))
     sets = [shingles(text, 5) for _, text in rows]
