@@ -113,12 +113,12 @@ def format_conversations(rows: DataFrame) -> DataFrame:
 
     Turns are in order of ``turn``, then role and text; repeated turns are all
     kept.  Missing roles and texts are empty.  Rows without a conv_id are one conversation.
+    The columns are turns already and never become JSON, whose readers limit the length of a text.
     """
     plain = lambda name: F.coalesce(name, F.lit(""))
-    messages = F.array_sort(F.collect_list(F.struct("turn", plain("role").alias("role"), plain("text").alias("content"))))
-    records = rows.groupBy("conv_id").agg(messages.alias("messages")).select("conv_id", F.to_json(F.struct(
-        F.transform("messages", lambda x: F.struct(x["role"].alias("role"), x["content"].alias("content"))).alias("messages"))).alias("record"))
-    formatted = canonical_turns(records).select("conv_id", format_turns(F.col("turns")).alias("formatted"))
+    messages = F.array_sort(F.collect_list(F.struct("turn", plain("role").alias("role"), plain("text").alias("text"))))
+    turns = F.transform(messages, lambda x: F.struct(x["role"].alias("role"), x["text"].alias("text")))
+    formatted = rows.groupBy("conv_id").agg(turns.alias("turns")).select("conv_id", format_turns(F.col("turns")).alias("formatted"))
     return formatted.withColumn("loss_mask", loss_mask(F.col("formatted")))
 
 

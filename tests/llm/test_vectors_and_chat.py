@@ -39,6 +39,12 @@ def test_formatted_conversations_read_back(spark):
     assert [tuple(t) for t in found[2]["turns"]] == [("", "")] and found[2]["loss"] == ""
 
 
+def test_very_long_turns_are_kept(spark):
+    rows = spark.range(1).select(F.lit(1).alias("conv_id"), F.lit(0).alias("turn"), F.lit("assistant").alias("role"), F.expr("repeat(cast(id as string), 20000001)").alias("text"))
+    found = chat_format.summarize(chat_format.format_conversations(rows)).first()
+    assert (found["n_turns"], found["loss_chars"]) == (1, 20_000_001)
+
+
 @pytest.mark.parametrize("record", [
     '{"messages": [{"role": "user", "content": "hi"}, {"role": "assistant", "content": "yes"}]}',
     '{"conversations": [{"from": "human", "value": "hi"}, {"from": "gpt", "value": "yes"}]}',
