@@ -150,6 +150,16 @@ def tokenizer():
 
 
 def test_token_counts_are_the_tokenizer_s(docs, tokenizer):
+def test_repeated_passages_on_one_line_and_short_copies_go(spark):
+    sentences = [" ".join(f"{word}{i}" for i in range(20)) + "." for word in ("a", "b", "c", "d")]
+    line, plain = " ".join(sentences), long_text(8, 60)
+    rows = [(1, f"x\n{line}\ny"), (2, f"p\n{line}\nq"), (3, f"New. {' '.join(sentences[1:])} More."), (4, plain), (5, f"r\n{plain}\ns"),
+            (6, "short text"), (7, "short text"), (8, "short text\nand more")]
+    found = rows_of(repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: (r["text"], r["n_removed_lines"]) for i, r in found.items()} == {
+        1: (rows[0][1], 0), 2: ("p\nq", 1), 3: ("New. More.", 1), 4: (plain, 0), 5: ("r\ns", 1), 6: ("short text", 0), 7: ("", 1), 8: (rows[7][1], 0)}
+
+
     found = rows_of(token_counts.count_tokens(docs))
     for i, text in enumerate(texts()):
         n = len(tokenizer.encode(text or "", add_special_tokens=False).ids)
