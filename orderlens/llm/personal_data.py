@@ -2,8 +2,8 @@
 
 Addresses, numbers and network addresses of known form are the seeds.  The words
 before them are lexical patterns, and patterns and instances score each other
-over a few rounds: a pattern is as good as the share of seeds among what follows
-it, an instance as good as the patterns that precede it.  Whatever looks like an
+over a few rounds: a pattern is as good as the share of seeds among all places where
+it occurs, whatever follows there, so common words are none; an instance as good as the patterns that precede it.  Whatever looks like an
 identifier and follows patterns of high confidence is reported too.
 
 Everything is a Spark expression.  Texts are searched once and never shuffled
@@ -54,6 +54,22 @@ def _valid(kind: str, value: Column) -> Column:
             "phone": F.length(digits).between(9, 15)}.get(kind, F.lit(True))
 
 
+def _places(docs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """How often each of ``contexts`` occurs in all texts, whatever follows it: context and places.
+
+    A context ends before a word, or inside one after a character that may stand
+    before an identifier.  Marks at its end count by themselves too, as they are
+    the context of what follows an identifier.
+    """
+    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(r"[^\s]+\s*"), F.lit(0))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    parts = F.split("word", r"(?<=[^\s\p{L}0-9._@+-])(?=[^\s])")
+    before = lambda _, i: F.lower(F.right(F.array_join(F.slice("parts", F.greatest(i - 38, F.lit(1)), F.least(i + 1, F.lit(40))), ""), F.lit(40)))
+    marks = lambda x: F.array(x, F.nullif(F.regexp_extract(x, r"([^\s\p{L}0-9]+\s*)$", 1), x))
+    ends = words.select("n", parts.alias("parts")).select("n", F.transform("parts", before).alias("ends"))
+    return (ends.select("n", F.explode(F.flatten(F.transform("ends", marks))).alias("context"))
+                .join(contexts, "context", "left_semi").groupBy("context").agg(F.sum("n").alias("places")))
+
+
 def find_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """For each row: doc_id, content (a hash of its text), base and learned spans."""
     text = F.coalesce("text", F.lit(""))
@@ -67,11 +83,16 @@ def find_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
     free = F.filter("other", lambda x: ~F.exists("base", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
     seen = found.where("size(base) + size(other) > 0").select("row", F.explode(F.concat("base", free)).alias("at")).select("row", "at.*")
     seen = scratch.keep("seen", seen.where("context <> ''"))
-    graph = scratch.keep("graph", seen.groupBy("value", "context").agg(F.max((F.col("kind") != "id").cast("double")).alias("seed")))
+    graph = scratch.keep("graph", seen.groupBy("value", "context").agg(
+        F.max((F.col("kind") != "id").cast("double")).alias("seed"), F.count("*").alias("n")))
+    likely = scratch.keep("likely", graph.groupBy("context").agg(F.sum("seed").alias("seeds"), F.sum("n").alias("found")).where(F.col("seeds") >= SUPPORT))
+    likely = scratch.keep("places", likely.join(_places(docs, likely), "context", "left").select(
+        "context", F.greatest("found", F.coalesce("places", F.lit(0))).alias("places")))
     score = F.col("seed")
     scored = graph.withColumn("score", score)
     for _ in range(ROUNDS):
-        patterns = scored.groupBy("context").agg(F.avg("score").alias("confidence"), F.sum("seed").alias("seeds")).where(F.col("seeds") >= SUPPORT)
+        patterns = (scored.groupBy("context").agg(F.sum(F.col("score") * F.col("n")).alias("score")).join(likely, "context")
+                          .select("context", (F.col("score") / F.col("places")).alias("confidence")))
         instances = graph.join(patterns, "context", "left").groupBy("value").agg(F.avg(F.coalesce("confidence", F.lit(0.0))).alias("found"))
         scored = graph.join(instances, "value").withColumn("score", F.greatest("seed", "found")).drop("found")
     good = scratch.keep("good", patterns.where(F.col("confidence") >= CONFIDENCE).select("context"))

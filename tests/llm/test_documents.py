@@ -113,6 +113,13 @@ def test_contexts_of_known_data_reveal_other_identifiers(spark):
     assert clean[3]["text"] == "Some words, contact: [EMAIL] today"
 
 
+def test_common_words_before_known_data_reveal_nothing(spark):
+    # Invented addresses and part numbers.
+    rows = [(i, f"we met the person{i}@mail.example at the gate of the old town") for i in range(8)] + [(90, "look at the AB-12345-X today")]
+    found = rows_of(personal_data.report(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found[90]["spans"] == "" and found[3]["n_email"] == 1
+
+
 def test_quality_counts(docs):
     found = rows_of(quality.judge(docs))
     for i, text in enumerate(texts()):
