@@ -150,13 +150,6 @@ def test_repeated_passages_go_where_they_occur_later(spark):
         1: (rows[0][1], 0), 2: ("start\nend", 3), 3: (rows[2][1], 0), 4: ("", 5), 5: (None, 0), 6: ("b\nc", 0)}
 
 
-@pytest.fixture(scope="module")
-def tokenizer():
-    from tokenizers import Tokenizer
-    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-
-
-def test_token_counts_are_the_tokenizer_s(docs, tokenizer):
 def test_repeated_passages_on_one_line_and_short_copies_go(spark):
     sentences = [" ".join(f"{word}{i}" for i in range(20)) + "." for word in ("a", "b", "c", "d")]
     line, plain = " ".join(sentences), long_text(8, 60)
@@ -167,6 +160,13 @@ def test_repeated_passages_on_one_line_and_short_copies_go(spark):
         1: (rows[0][1], 0), 2: ("p\nq", 1), 3: ("New. More.", 1), 4: (plain, 0), 5: ("r\ns", 1), 6: ("short text", 0), 7: ("", 1), 8: (rows[7][1], 0)}
 
 
+@pytest.fixture(scope="module")
+def tokenizer():
+    from tokenizers import Tokenizer
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def test_token_counts_are_the_tokenizer_s(docs, tokenizer):
     found = rows_of(token_counts.count_tokens(docs))
     for i, text in enumerate(texts()):
         n = len(tokenizer.encode(text or "", add_special_tokens=False).ids)
@@ -204,10 +204,19 @@ def test_the_best_cuts_are_those_of_all_cuts():
             score = pieces.pieces.get(word[:end], (pieces.unknown if end == 1 else None,))[0]
             if score is not None:
                 yield from (score + rest for rest in every(word[end:]))
-    for word in ("▁internat", "▁aaaa", "▁x一y", "▁"):
+    for word in ("▁internat", "▁aaaa", "▁x一y", "▁", "▁▁▁▁a"):
         assert [s for s, _ in pieces.cuts(word, 5)] == pytest.approx(sorted(every(word), reverse=True)[:5])
 
 
+def test_the_best_cuts_of_runs_of_spaces(spark):
+    pieces = segmentation.pieces_of(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rows = list(enumerate(["a   b", "  a b", "x    ", " ", "   ", "a  b   c", "if x:\n     y"]))
+    for r in segmentation.segment(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        whole = pieces.cuts("▁" + rows[r["doc_id"]][1].replace(" ", "▁"), 3)
+        assert r["restored"] and r["scores"] == pytest.approx([score for score, _ in whole], rel=1e-12)
+        assert r["sizes"][0] == len(r["ids"]) == len(whole[0][1])
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null and length(text) > 200")
     held_out = F.col("doc_id") % 4 == 0
