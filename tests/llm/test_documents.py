@@ -215,6 +215,8 @@ def test_the_best_cuts_of_runs_of_spaces(spark):
         whole = pieces.cuts("▁" + rows[r["doc_id"]][1].replace(" ", "▁"), 3)
         assert r["restored"] and r["scores"] == pytest.approx([score for score, _ in whole], rel=1e-12)
         assert r["sizes"][0] == len(r["ids"]) == len(whole[0][1])
+        if r["doc_id"] == 4:
+            assert len(r["ids"]) == 1  # the vocabulary has a piece for four spaces
 
 
 def test_languages_of_held_out_texts(spark, sf001):
