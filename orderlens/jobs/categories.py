@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.plans import readings as rd
+from orderlens.plans import episodes, readings as rd
 from orderlens.sinks import cached, write_table, write_variant
 from orderlens.sources import read_csv_inferred, readings
 from orderlens.workspace import fresh_folder
@@ -33,9 +33,12 @@ def category_report_job(spark: SparkSession, source_dir: str, output_root: str |
 
 
 def category_report_from_csv(spark: SparkSession, csv_path: str, output_root: str,
-                             cache: bool = False, threshold: float = 50) -> DataFrame:
-    """The category job over measurement CSV files whose column types Spark infers."""
-    return run_category_report(read_csv_inferred(spark, csv_path), output_root, cache, threshold)
+                             cache: bool = False, threshold: float = 50, multiline: bool = False) -> DataFrame:
+    """The category job over measurement CSV files whose column types Spark infers.
+
+    Set ``multiline`` when quoted fields may hold line ends; each file is then one task.
+    """
+    return run_category_report(read_csv_inferred(spark, csv_path, multiline), output_root, cache, threshold)
 
 
 def category_report_both_modes(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
@@ -54,3 +57,8 @@ def readings_above_threshold(spark: SparkSession, source_dir: str, output: str |
     path = output or fresh_folder(spark, "readings_above_threshold")
     write_table(rd.readings_above_threshold(readings(spark, source_dir), threshold), path)
     return spark.read.parquet(path)
+
+
+def threshold_episodes(spark: SparkSession, source_dir: str, threshold: float = 50) -> DataFrame:
+    """When, how long and how far each site's readings stayed above ``threshold``."""
+    return episodes.threshold_episodes(readings(spark, source_dir), threshold)

@@ -109,27 +109,37 @@ def load_new_exports(spark: SparkSession, exports: DataFrame, table_root: str) -
 
     Layout under ``table_root``: ``data/load_id=<id>`` holds the rows of one
     run and ``loaded/load_id=<id>`` lists the files that run loaded.  The list
-    is written only after the rows, and readers keep only rows whose run is
-    listed, so a run stopped at any point is simply repeated by the next one:
-    no file is lost or loaded twice.
+    is written only after the rows, and each of its rows says how many there
+    are.  Only runs whose list is whole count, so a run stopped at any point is
+    simply repeated by the next one: no file is lost or loaded twice.
     """
     data, ledger = f"{table_root}/data", f"{table_root}/loaded"
-    done = _read_or_none(spark, ledger)
+    done = _finished_loads(spark, ledger)
     new_files = exports if done is None else exports.join(done.select("file"), "file", "left_anti")
     load_id = uuid.uuid4().hex
     files = new_files.select("file")
-    if files.limit(1).count() > 0:
+    n = files.count()
+    if n:
         (X.orders_from_exports(new_files).withColumn("load_id", F.lit(load_id))
          .write.mode("append").partitionBy("load_id").parquet(data))
-        (files.withColumn("load_id", F.lit(load_id))
+        (files.withColumns({"load_id": F.lit(load_id), "files": F.lit(n)})
          .write.mode("append").partitionBy("load_id").parquet(ledger))
     return loaded_orders(spark, table_root)
 
 
+def _finished_loads(spark: SparkSession, ledger: str) -> DataFrame | None:
+    """``(load_id, file)`` of the runs whose list of files is whole; None before the first run."""
+    listed = _read_or_none(spark, ledger)
+    if listed is None:
+        return None
+    whole = listed.groupBy("load_id").agg(F.count(F.lit(1)).alias("n"), F.max("files").alias("files")).where("n = files")
+    return listed.join(whole.select("load_id"), "load_id", "left_semi").select("load_id", "file")
+
+
 def loaded_orders(spark: SparkSession, table_root: str) -> DataFrame:
     """The committed rows of an incrementally loaded orders table."""
     rows = _read_or_none(spark, f"{table_root}/data")
-    done = _read_or_none(spark, f"{table_root}/loaded")
+    done = _finished_loads(spark, f"{table_root}/loaded")
     names = [f.name for f in X.ORDER_CSV_SCHEMA.fields] + ["file"]
     if rows is None or done is None:
         schema = StructType(X.ORDER_CSV_SCHEMA.fields + [StructField("file", StringType())])

@@ -10,15 +10,15 @@ from orderlens.sources import readings, shop_orders
 
 
 def country_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales.country_stats(shop_orders(spark, source_dir))
+    return sales.country_stats(shop_orders(spark, source_dir), sales.AMOUNT_SCALE)
 
 
 def top_products(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    return sales.top_products(shop_orders(spark, source_dir), k)
+    return sales.top_products(shop_orders(spark, source_dir), k, sales.AMOUNT_SCALE)
 
 
 def daily_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales.daily_stats(shop_orders(spark, source_dir))
+    return sales.daily_stats(shop_orders(spark, source_dir), sales.AMOUNT_SCALE)
 
 
 def product_stats_all(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.plans import runs
 from orderlens.sinks import append_table, write_table
-from orderlens.sources import run_logs, run_manifest
+from orderlens.sources import numbered_lines, run_logs, run_manifest
 from orderlens.workspace import fresh_folder
 
 
@@ -71,6 +72,27 @@ def run_comparison_job(spark: SparkSession, source_dir: str, output_root: str |
     return spark.read.parquet(f"{root}/comparison").orderBy("position")
 
 
+def log_file_name(file: Column) -> Column:
+    """A name for the log ``file`` that any store accepts, whatever characters its path holds."""
+    return F.concat(F.sha2(file, 256), F.lit(".log"))
+
+
+def run_comparison_from_folder(spark: SparkSession, folder: str, manifest: DataFrame, output_root: str | None = None,
+                               name_of=log_file_name) -> DataFrame:
+    """Compare the runs of ``manifest`` by the log files in ``folder``; write the comparison and return it.
+
+    ``name_of`` turns a manifest's ``file`` into the name of its log in the folder.  Every
+    manifest row comes out once; where its log is missing, empty or lacks a metric, that
+    metric is NULL.  Logs of any length are read in parallel, and none is changed.
+    """
+    root = output_root or fresh_folder(spark, "run_comparison_from_folder")
+    lines = numbered_lines(spark, folder).withColumnRenamed("name", "file")
+    latest = runs.log_latest_metrics(runs.log_metric_lines(lines)).withColumnRenamed("file", "name")
+    named = manifest.select("file").distinct().withColumn("name", name_of(F.col("file")))
+    write_table(runs.manifest_comparison(named.join(latest, "name").drop("name"), manifest), f"{root}/comparison")
+    return spark.read.parquet(f"{root}/comparison").orderBy("position")
+
+
 def log_tail(spark: SparkSession, source_dir: str, store: str | None = None, n: int = 2) -> DataFrame:
     """Append the last ``n`` lines of every log to the result store and return what was appended.
 

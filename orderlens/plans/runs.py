@@ -97,6 +97,14 @@ def incomplete_runs(latest: DataFrame, manifest: DataFrame) -> DataFrame:
             .select("position", "file", "label"))
 
 
+def manifest_comparison(latest: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Every manifest row with the metrics of its log, NULL where it has none, by position; ``complete`` needs both."""
+    return (manifest.join(latest, "file", "left")
+            .select("position", "file", "label", "time_s", "memory_mb",
+                    (F.col("time_s").isNotNull() & F.col("memory_mb").isNotNull()).alias("complete"))
+            .orderBy("position"))
+
+
 def orphan_logs(logs: DataFrame, manifest: DataFrame, latest: DataFrame) -> DataFrame:
     """Logs no manifest row names, with whether both their metrics are usable."""
     complete = _complete(latest).select("file", F.lit(True).alias("__ok"))
@@ -230,6 +238,13 @@ FROM run_manifest LEFT JOIN latest USING (file)
 WHERE time_s IS NULL OR memory_mb IS NULL
 """
 
+MANIFEST_COMPARISON_SQL = f"""
+WITH latest AS ({LOG_LATEST_METRICS_SQL})
+SELECT position, file, label, time_s, memory_mb, time_s IS NOT NULL AND memory_mb IS NOT NULL AS complete
+FROM run_manifest LEFT JOIN latest USING (file)
+ORDER BY position
+"""
+
 LABEL_COMPARISON_SQL = f"""
 WITH c AS ({RUN_COMPARISON_SQL})
 SELECT label, count(*) AS runs, avg(time_s) AS mean_time_s, min(time_s) AS min_time_s,

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderlens.functions import day_text, fold_lower, fold_upper, hour_start, month_text, strip_space, wall_clock
+from orderlens.functions import day_text, exact_mean, exact_sum, fold_lower, fold_upper, hour_start, month_text, strip_space, wall_clock
 from orderlens.operators import top_k, top_k_per_group
 
 
@@ -30,9 +30,13 @@ def order_count() -> Column:
     return F.count("order_id")
 
 
-def revenue() -> Column:
-    """Sum of non-NULL stored amounts; NULL when there are none."""
-    return F.sum("total_amount")
+#: Places of a stored amount: price and discount have two each.
+AMOUNT_SCALE = 4
+
+
+def revenue(scale: int | None = None) -> Column:
+    """Sum of non-NULL stored amounts; NULL when there are none.  With ``scale`` it is exact, see ``exact_sum``."""
+    return exact_sum("total_amount", scale)
 
 
 def items() -> Column:
@@ -45,14 +49,14 @@ def by_revenue(key: str) -> list[Column]:
     return [F.desc_nulls_last("total_revenue"), F.asc_nulls_first(key)]
 
 
-def _country_measures() -> list[Column]:
-    return [order_count().alias("total_orders"), revenue().alias("total_revenue"),
-            F.avg("total_amount").alias("avg_order_value"), items().alias("total_items_sold")]
+def _country_measures(scale: int | None = None) -> list[Column]:
+    return [order_count().alias("total_orders"), revenue(scale).alias("total_revenue"),
+            exact_mean("total_amount", scale).alias("avg_order_value"), items().alias("total_items_sold")]
 
 
-def country_stats(orders: DataFrame) -> DataFrame:
+def country_stats(orders: DataFrame, scale: int | None = None) -> DataFrame:
     """Per exact country text: orders, revenue, mean order value, items; highest revenue first."""
-    return orders.groupBy("country").agg(*_country_measures()).orderBy(*by_revenue("country"))
+    return orders.groupBy("country").agg(*_country_measures(scale)).orderBy(*by_revenue("country"))
 
 
 COUNTRY_STATS_SQL = """
@@ -79,14 +83,14 @@ def country_stats_normalized(orders: DataFrame) -> DataFrame:
             .groupBy("country").agg(*_country_measures()).orderBy(*by_revenue("country")))
 
 
-def _product_measures() -> list[Column]:
+def _product_measures(scale: int | None = None) -> list[Column]:
     return [order_count().alias("orders_count"), items().alias("total_quantity"),
-            revenue().alias("total_revenue")]
+            revenue(scale).alias("total_revenue")]
 
 
-def product_stats_all(orders: DataFrame) -> DataFrame:
+def product_stats_all(orders: DataFrame, scale: int | None = None) -> DataFrame:
     """Per exact product code: orders, quantity and revenue, every product."""
-    return orders.groupBy("product_id").agg(*_product_measures())
+    return orders.groupBy("product_id").agg(*_product_measures(scale))
 
 
 PRODUCT_STATS_ALL_SQL = """
@@ -99,9 +103,9 @@ GROUP BY product_id
 """
 
 
-def top_products(orders: DataFrame, k: int = 10) -> DataFrame:
+def top_products(orders: DataFrame, k: int = 10, scale: int | None = None) -> DataFrame:
     """The ``k`` products with the highest revenue, ties by code; exactly ``k`` rows when possible."""
-    return top_k(product_stats_all(orders), by_revenue("product_id"), k)
+    return top_k(product_stats_all(orders, scale), by_revenue("product_id"), k)
 
 
 TOP_PRODUCTS_SQL = PRODUCT_STATS_ALL_SQL + """
@@ -122,10 +126,10 @@ def product_stats_normalized(orders: DataFrame) -> DataFrame:
             .groupBy("product_id").agg(*_product_measures()))
 
 
-def daily_stats(orders: DataFrame) -> DataFrame:
+def daily_stats(orders: DataFrame, scale: int | None = None) -> DataFrame:
     """Per calendar day of the order time (``yyyy-MM-dd``): orders and revenue, oldest first."""
     return (orders.groupBy(day_text("order_date").alias("date"))
-            .agg(order_count().alias("daily_orders"), revenue().alias("daily_revenue"))
+            .agg(order_count().alias("daily_orders"), revenue(scale).alias("daily_revenue"))
             .orderBy(F.asc_nulls_first("date")))
 
 

@@ -51,7 +51,9 @@ def write_variant(df: DataFrame, root: str, cached_mode: bool) -> str:
 
 
 def write_csv(df: DataFrame, path: str, timestamp_format: str = TIMESTAMP_FORMAT) -> str:
-    """Headed CSV that reads back to the same rows with ``orderlens.sources.read_csv``.
+    """Headed CSV that reads back to the same rows with ``orderlens.sources.read_csv(..., multiline=True)``.
+
+    Without ``multiline`` that holds for text without line ends.
 
     Text with commas, quotes or line ends is quoted with doubled inner quotes;
     NULL is an empty field and empty text is ``""``; white space is kept;

@@ -43,10 +43,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType = ORDER_CSV_SCHE
             .csv(path))
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV with column types inferred by Spark (one extra pass over the files)."""
+def read_csv_inferred(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Headed CSV with column types inferred by Spark (one extra pass over the files).
+
+    An empty field is NULL and a quoted empty one is empty text; ``multiline`` is that of :func:`read_csv`.
+    """
     return (spark.read
             .option("header", True)
             .option("inferSchema", True)
+            .option("multiLine", multiline)
             .option("escape", '"')
+            .option("nullValue", _UNQUOTED_EMPTY)
+            .option("emptyValue", "")
             .csv(path))

@@ -34,6 +34,12 @@ def write_finished(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder, unless it is there."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling run wrote itself."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -102,5 +102,5 @@ def test_csv_sink_round_trip_keeps_odd_text(spark, scratch):
                                 (5, "  spaced  ", None)],
                                "id bigint, text string, at timestamp_ntz")
     write_csv(df, f"{scratch}/odd_csv")
-    back = read_csv(spark, f"{scratch}/odd_csv", df.schema)
+    back = read_csv(spark, f"{scratch}/odd_csv", df.schema, multiline=True)
     assert sorted(rows(back), key=repr) == sorted(rows(df), key=repr)

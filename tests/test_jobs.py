@@ -84,6 +84,27 @@ def test_incremental_load_ignores_a_run_stopped_before_its_ledger(spark, odd, sc
     _same_rows(exports.loaded_orders(spark, scratch), X.orders_from_exports(exports_df))
 
 
+def test_incremental_load_repeats_a_run_whose_file_list_is_not_whole(spark, odd, scratch):
+    import glob
+    import os
+    exports_df = order_exports(spark, odd).repartition(4)
+    exports.load_new_exports(spark, exports_df, scratch)
+    # As if the run had stopped while its list of files was being committed.
+    lists = sorted(glob.glob(f"{scratch.removeprefix('file:')}/loaded/load_id=*/*.parquet"))
+    assert len(lists) > 1
+    os.remove(lists[0])
+    exports.load_new_exports(spark, exports_df, scratch)
+    _same_rows(exports.loaded_orders(spark, scratch), X.orders_from_exports(exports_df))
+
+
+def test_category_job_keeps_null_and_empty_categories_apart(spark, scratch):
+    from orderlens.sinks import write_csv
+    table = spark.createDataFrame([(None, "60"), ("", "70"), ("a\nb", "80"), (None, "90")], "category string, value string")
+    write_csv(table, f"{scratch}/csv")
+    got = categories.category_report_from_csv(spark, f"{scratch}/csv", f"{scratch}/out", multiline=True)
+    assert sorted(map(tuple, got.collect()), key=str) == [("", 70.0, 1), ("a\nb", 80.0, 1), (None, 75.0, 2)]
+
+
 def test_upsert_in_batches_equals_current_orders(spark, odd, scratch):
     got = sales.orders_current_upsert(spark, odd, scratch, batches=3)
     assert_same(got, duck(odd), current.CURRENT_ORDERS_SQL)
