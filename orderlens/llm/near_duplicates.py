@@ -6,9 +6,10 @@ range that a fixed random order picks (optimal densification), so short texts
 get whole sketches too.  Runs of ``ROWS`` ranges make the buckets that similar
 documents share.
 
-A bucket never emits all its pairs.  A few of its members, drawn anew for each
-bucket, are hubs that the others are paired with.  This joins nearly all of a large
-group at once.  Pairs whose sketches rule out a link are dropped, and all others are
+A bucket never emits all its pairs.  A few of its members are hubs that the others
+are paired with: those that meet most other documents in all their buckets.  The
+original of a group of edited copies is such a one, and the hub of nearly all their
+buckets, so that each copy is paired with few others and most of the group is joined at once.  Pairs whose sketches rule out a link are dropped, and all others are
 compared on their full shingle sets.  Where the other members of a bucket still
 belong to several groups, they are compared with each other inside the tasks, which
 emit only links, so that a document linked with a single other one is found as well.
@@ -27,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.columns import mix, running, split_words, string_hashes, text_blocks
@@ -37,7 +38,7 @@ from orderlens.llm.scratch import Scratch
 ROWS, BANDS = 5, 32
 BINS = ROWS * BANDS
 #: Hubs of a bucket.
-HUBS = 2
+HUBS = 1
 #: Shingles in a slice of a bucket, which bounds a worker's memory, and sets that are compared with all others at once.
 SLICE, ASKED = 1_000_000, 32
 #: Sets of this size or more need this many equal ranges: five standard deviations below a similarity of 0.8.
@@ -153,16 +154,16 @@ def components(scratch: Scratch, links: DataFrame, name: str) -> DataFrame:
 
 
 def _hubs(members: DataFrame, hubs: int) -> DataFrame:
-    """Up to ``hubs`` members of each bucket, always the same ones: bucket, hub, hub_shingles and hub_component."""
-    turn = F.xxhash64("node", "bucket")
-    return (members.groupBy("bucket", F.pmod(turn, F.lit(hubs))).agg(F.min(F.struct(turn.alias("turn"), "node", "n_shingles", "component")).alias("hub"))
+    """Up to ``hubs`` members of each bucket, those that meet most others: bucket, hub, hub_shingles and hub_component."""
+    half = F.pmod(F.xxhash64("node"), F.lit(hubs))
+    return (members.groupBy("bucket", half).agg(F.max(F.struct("met", "node", "n_shingles", "component")).alias("hub"))
                    .select("bucket", F.col("hub.node").alias("hub"), F.col("hub.n_shingles").alias("hub_shingles"), F.col("hub.component").alias("hub_component")))
 
 
 def _candidates(members: DataFrame, nodes: DataFrame, hubs: int, percent: int) -> DataFrame:
     """Pairs (node, hub) in a bucket that belong to different components and whose sizes and sketches allow a link.
 
-    ``members`` has bucket, node, n_shingles and component; each bucket has up to ``hubs`` hubs.
+    ``members`` has bucket, node, n_shingles, met and component; each bucket has up to ``hubs`` hubs.
     """
     mixed = members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("bucket")
     members = members.join(mixed.hint("merge"), "bucket")
@@ -255,8 +256,9 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("buckets").alias("buckets"), F.first("marks").alias("marks")))
 
     shared = nodes.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
-    several = shared.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("bucket")
-    members = scratch.keep("members", shared.join(several.hint("merge"), "bucket"))
+    several = shared.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    met = F.sum("n").over(Window.partitionBy("node"))
+    members = scratch.keep("members", shared.join(several.hint("merge"), "bucket").select("bucket", "node", "n_shingles", met.alias("met")))
     ids = scratch.keep("ids", nodes.join(members.select("node").distinct().hint("merge"), "node", "left_semi").select("doc_id"))
     sets = scratch.keep("sets", docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi")
                         .mapInArrow(_sets(size), "node long, shingles array<long>"))
