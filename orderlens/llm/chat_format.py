@@ -2,7 +2,8 @@
 
 A record's layout is recognised by the hash of its nested field paths, which
 selects a declared mapping to turns of role and text.  A new layout needs one
-more entry in ``LAYOUTS`` and no code.
+more entry in ``LAYOUTS`` and no code.  Records may be JSON texts or rows of a table
+in which each record fills the columns of its own layout.
 
 In the template every turn reads ``<|turn|>role<|text|>text<|end|>``.  Control
 strings inside texts, those of other common templates included, get a backslash
@@ -13,8 +14,11 @@ expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: What may follow the first character of a control string.
@@ -42,14 +46,15 @@ def fingerprint(record: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.schema_of_variant(record), r": (?!ARRAY|OBJECT)[A-Z_]+(\([0-9,]+\))?", ""))
 
 
-def _turns(record: Column, layout: dict) -> Column:
+def _turns(field_of: Callable[[str, str], Column], layout: dict) -> Column:
+    """Turns by a mapping; ``field_of`` reads a field of the record by its name and type."""
     text = lambda value: F.coalesce(value, F.lit(""))
     if "list" in layout:
         role, content = layout["role"], layout["text"]
-        found = F.try_variant_get(record, f"$.{layout['list']}", f"array<struct<`{role}`: string, `{content}`: string>>")
+        found = field_of(layout["list"], f"array<struct<`{role}`: string, `{content}`: string>>")
         named = lambda x: F.coalesce(F.element_at(F.create_map(*[F.lit(s) for pair in ROLES.items() for s in pair]), x), x) if role == "from" else x
         return F.transform(found, lambda x: F.struct(text(named(x[role])).alias("role"), text(x[content]).alias("text")))
-    field = lambda name: F.nullif(text(F.try_variant_get(record, f"$.{name}", "string")), F.lit(""))
+    field = lambda name: F.nullif(text(field_of(name, "string")), F.lit(""))
     return F.array(*[F.struct(F.lit(role).alias("role"), F.concat_ws("\n\n", *map(field, names)).alias("text")) for role, names in layout["turns"]])
 
 
@@ -60,13 +65,42 @@ def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
     that they can be counted and a mapping be declared for them.
     """
     parsed = records.withColumn("turns", F.try_parse_json(record))
-    value, kind = F.col("turns"), fingerprint(F.col("turns"))
-    found = F.lit(None).cast(TURNS)
-    for fields, layout in LAYOUTS.items():
-        found = F.when(kind == F.xxhash64(F.lit(fields)), _turns(value, layout).cast(TURNS)).otherwise(found)
+    found = _mapped(fingerprint(F.col("turns")), lambda name, kind: F.try_variant_get("turns", f"$.{name}", kind), LAYOUTS)
     return parsed.withColumn("turns", found).drop(record)
 
 
+def _mapped(kind: Column, field_of: Callable[[str, str], Column], layouts: dict[str, dict]) -> Column:
+    """Turns by the mapping that the fingerprint ``kind`` selects, null where none is declared."""
+    found = F.lit(None).cast(TURNS)
+    for fields, layout in layouts.items():
+        found = F.when(kind == F.xxhash64(F.lit(fields)), _turns(field_of, layout).cast(TURNS)).otherwise(found)
+    return found
+
+
+def _paths(kind: DataType) -> str:
+    """The nested fields of a column's type, written as in ``LAYOUTS``."""
+    if isinstance(kind, ArrayType):
+        return f": ARRAY<{_paths(kind.elementType).removeprefix(': ')}>"
+    if isinstance(kind, StructType):
+        return f": OBJECT<{', '.join(sorted(f.name + _paths(f.dataType) for f in kind))}>"
+    return ""
+
+
+def turns_of_columns(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep`` of ``records`` and ``turns``, read from the other columns.
+
+    The fields of a record are the columns that it fills, so one table can hold records
+    of many layouts.  No text is parsed or copied to find the layout, whatever its
+    length.  Records of no declared layout have null turns.
+    """
+    columns = {f.name: f.name + _paths(f.dataType) for f in sorted(records.schema, key=lambda f: f.name) if f.name not in keep}
+    filled = F.array_compact(F.array(*[F.when(F.col(f"`{name}`").isNotNull(), F.lit(path)) for name, path in columns.items()]))
+    kind = F.xxhash64(F.concat(F.lit("OBJECT<"), F.array_join(filled, ", "), F.lit(">")))
+    usable = {fields: layout for fields, layout in LAYOUTS.items()
+              if columns.keys() >= ({layout["list"]} if "list" in layout else {name for _, names in layout["turns"] for name in names})}
+    return records.select(*keep, _mapped(kind, lambda name, _: F.col(f"`{name}`"), usable).alias("turns"))
+
+
 def _escape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])(\\*){CONTROL}", r"$1\\$2$3")
 
@@ -113,12 +147,11 @@ def format_conversations(rows: DataFrame) -> DataFrame:
 
     Turns are in order of ``turn``, then role and text; repeated turns are all
     kept.  Missing roles and texts are empty.  Rows without a conv_id are one conversation.
-    The columns are turns already and never become JSON, whose readers limit the length of a text.
     """
     plain = lambda name: F.coalesce(name, F.lit(""))
     messages = F.array_sort(F.collect_list(F.struct("turn", plain("role").alias("role"), plain("text").alias("text"))))
-    turns = F.transform(messages, lambda x: F.struct(x["role"].alias("role"), x["text"].alias("text")))
-    formatted = rows.groupBy("conv_id").agg(turns.alias("turns")).select("conv_id", format_turns(F.col("turns")).alias("formatted"))
+    records = rows.groupBy("conv_id").agg(F.transform(messages, lambda x: F.struct(x["role"].alias("role"), x["text"].alias("content"))).alias("messages"))
+    formatted = turns_of_columns(records, ["conv_id"]).select("conv_id", format_turns(F.col("turns")).alias("formatted"))
     return formatted.withColumn("loss_mask", loss_mask(F.col("formatted")))
 
 

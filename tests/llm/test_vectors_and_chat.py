@@ -1,5 +1,6 @@
 """Vector search against all inner products, chat formatting against its own reading, and the whole pipeline."""
 
+import hashlib
 import math
 
 import numpy as np
@@ -39,6 +40,34 @@ def test_formatted_conversations_read_back(spark):
     assert [tuple(t) for t in found[2]["turns"]] == [("", "")] and found[2]["loss"] == ""
 
 
+def test_digests_are_those_of_the_rows(spark, odd):
+    rows = spark.read.parquet(f"{odd}/conversations.parquet").select("conv_id", "turn", "role", "text")
+    # Made-up conversation of control strings.
+    rows = rows.union(spark.createDataFrame([(-1, i, *t) for i, t in enumerate(TURNS)], rows.schema)).withColumn("messages", F.lit(1))
+    turns = {}
+    for r in rows.collect():
+        turns.setdefault(r["conv_id"], []).append((r["turn"], r["role"] or "", r["text"] or ""))
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    want = {}
+    for conv, found in turns.items():
+        found.sort(key=lambda t: (t[0] is not None, t))
+        learned = "".join(text for _, role, text in found if role == "assistant")
+        want[conv] = (len(found), sha("".join(f"{role}\n{text}\n" for _, role, text in found)), len(learned), sha(learned))
+    found = chat_format.summarize(chat_format.format_conversations(rows)).collect()
+    assert {r["conv_id"]: tuple(r)[1:5] for r in found} == want
+    assert chat_format.summarize(chat_format.format_conversations(rows.limit(0))).collect() == []
+
+
+def test_the_layout_selects_the_mapping_of_rows(spark, monkeypatch):
+    # Invented records of three layouts in one table, and one of none.
+    rows = [(1, [("hi", "user"), ("yes", "assistant")], None, None, None), (2, None, "hi", "yes", None), (3, None, None, None, None), (4, None, "hi", "yes", "be kind")]
+    table = spark.createDataFrame(rows, "id long, messages array<struct<content: string, role: string>>, prompt string, response string, system string")
+    found = {r["id"]: r["turns"] and [tuple(t) for t in r["turns"]] for r in chat_format.turns_of_columns(table, ["id"]).collect()}
+    assert found == {1: [("user", "hi"), ("assistant", "yes")], 2: [("user", "hi"), ("assistant", "yes")], 3: None, 4: [("system", "be kind"), ("user", "hi"), ("assistant", "yes")]}
+    monkeypatch.setattr(chat_format, "LAYOUTS", {"OBJECT<prompt, response>": chat_format.LAYOUTS["OBJECT<prompt, response>"]})
+    assert [r["id"] for r in chat_format.turns_of_columns(table, ["id"]).where("turns is not null").collect()] == [2]
+
+
 def test_very_long_turns_are_kept(spark):
     rows = spark.range(1).select(F.lit(1).alias("conv_id"), F.lit(0).alias("turn"), F.lit("assistant").alias("role"), F.expr("repeat(cast(id as string), 20000001)").alias("text"))
     found = chat_format.summarize(chat_format.format_conversations(rows)).first()
