@@ -167,4 +167,5 @@ def accepted_documents(docs: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "accepted")
     found = identify(_documents(docs).withColumn("content", F.xxhash64("text")), fit(docs))
     refused = scratch.keep("refused", found.where("not accepted").select(F.col("doc_id").alias("refused_id"), F.col("content").alias("refused_text")))
-    return docs.join(refused, F.col("doc_id").eqNullSafe(F.col("refused_id")) & (F.xxhash64("text") == F.col("refused_text")), "left_anti")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("refused.refused_id")) & (F.xxhash64("docs.text") == F.col("refused.refused_text"))
+    return docs.alias("docs").join(refused.alias("refused"), same, "left_anti")

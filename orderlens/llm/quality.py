@@ -94,8 +94,9 @@ def judge(docs: DataFrame, most_docs: int = 100, least_words: int = 20) -> DataF
                         .withColumn("row", F.monotonically_increasing_id()))
     lines = (rows.select("row", "source", "content", F.explode("lines").alias("at"))
                  .select("row", "content", F.xxhash64("source", "at.line").alias("line"), "at.words"))
-    frequent = (lines.select("line", "content").distinct()
-                     .groupBy("line").count().where(F.col("count") > most_docs).select("line"))
+    # Written first, so that Spark can split a very common line over several tasks when joining.
+    frequent = scratch.keep("frequent", lines.select("line", "content").distinct()
+                                             .groupBy("line").count().where(F.col("count") > most_docs).select("line"))
     lost = lines.join(frequent, "line").groupBy("row").agg(F.sum("words").alias("n_frequent_words"))
 
     left = F.col("n_words") - F.col("n_frequent_words")

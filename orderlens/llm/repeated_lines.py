@@ -85,13 +85,13 @@ def _without(text: str, gone: set[int]) -> tuple[str, int]:
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, removed = batch["text"].to_pylist(), []
-        for i, cuts in enumerate(batch["cuts"].to_pylist()):
+        for i, cuts in enumerate(batch.columns[-1].to_pylist()):
             lines = 0
             if cuts:
                 texts[i], lines = _without(texts[i], {x["unit"] + k for x in cuts for k in range(x["size"])})
             removed.append(lines)
         batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
-        yield batch.drop_columns(["cuts"]).append_column("n_removed_lines", pa.array(removed, pa.int64()))
+        yield batch.select(batch.schema.names[:-1]).append_column("n_removed_lines", pa.array(removed, pa.int64()))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -104,21 +104,24 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     kept, but for earlier ones named n_removed_lines.
     """
     scratch = Scratch(docs.sparkSession, "repeated_lines")
-    docs = docs.drop("n_removed_lines", "cuts")
+    docs = docs.drop("n_removed_lines")
     content = F.xxhash64("text")
     windows = (docs.select("doc_id", "text", content.alias("content"))
                    .mapInArrow(window_hashes, "doc_id long, content long, at array<struct<window: long, unit: int, size: int>>")
                    .select("doc_id", "content", F.explode("at").alias("at")).select("doc_id", "content", "at.*"))
     windows = scratch.keep("windows", windows)
     place = F.struct("doc_id", "content", "unit")
-    firsts = (windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-                     .where("n > 1").select("window", "first"))
+    # Written first: between two written tables Spark splits a window that very many documents share over several tasks.
+    firsts = scratch.keep("firsts", windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                                           .where("n > 1").select("window", "first"))
     later = windows.join(firsts, "window").where(place != F.col("first"))
     cuts = scratch.keep("cuts", later.groupBy("doc_id", "content").agg(F.collect_list(F.struct("unit", "size")).alias("cuts")))
     cuts = cuts.select(F.col("doc_id").alias("cut_id"), F.col("content").alias("cut_content"), "cuts")
-    found = docs.join(cuts.hint("merge"), F.col("doc_id").eqNullSafe(F.col("cut_id")) & (content == F.col("cut_content")), "left")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("found.cut_id")) & (F.xxhash64("docs.text") == F.col("found.cut_content"))
+    found = docs.alias("docs").join(cuts.hint("merge").alias("found"), same, "left")
+    last = max(["cuts", *docs.columns], key=len) + "_"
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return found.select(*docs.columns, "cuts").mapInArrow(_cut, f"{schema}, n_removed_lines long")
+    return found.select("docs.*", F.col("found.cuts").alias(last)).mapInArrow(_cut, f"{schema}, n_removed_lines long")
 
 
 def documents_without_repeats(spark: SparkSession, source: str) -> DataFrame:

@@ -113,6 +113,28 @@ def test_contexts_of_known_data_reveal_other_identifiers(spark):
     assert clean[3]["text"] == "Some words, contact: [EMAIL] today"
 
 
+def test_keys_after_a_pattern_of_several_words(spark):
+    # Invented keys, one of another form after the same words, and numbers in quotes elsewhere.
+    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    rows = [(i, f'set the token = "{key(i)}" here and say "{i} times 12345-{i}" too') for i in range(20)]
+    rows += [(90, 'my token = "Q7-1234-zz" is new'), (91, f"the commit {key(91)} and the \"Q8-1234-zz\" are public")]
+    found = rows_of(personal_data.report(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {found[i]["spans"] for i in range(20)} == {"id:17:57"}
+    assert (found[90]["spans"], found[91]["spans"]) == ("id:12:22", "")
+
+
+def test_other_columns_may_have_any_names(spark):
+    names = ["cuts", "cut_id", "cut_content", "span_id", "span_text", "found_spans", "refused_id", "refused_text", "found", "content", "row", "window"]
+    line = "one two three four\nfive six seven\neight nine ten\n"
+    # Invented address.
+    docs = spark.createDataFrame([(i, line * (i < 2) + f"write to ann{i}@mail.example now", "en", "web", *names) for i in range(4)],
+                                 ", ".join(["doc_id long", "text string", "lang string", "source string", *(f"{n} string" for n in names)]))
+    for job in (personal_data.redact, repeated_lines.remove_repeated_lines, languages.accepted_documents, near_duplicates.without_near_duplicates):
+        kept = job(docs)
+        assert kept.columns[:len(docs.columns)] == docs.columns
+        assert {tuple(r)[4:16] for r in kept.collect()} == {tuple(names)}
+
+
 def test_common_words_before_known_data_reveal_nothing(spark):
     # Invented addresses and part numbers.
     rows = [(i, f"we met the person{i}@mail.example at the gate of the old town") for i in range(8)] + [(90, "look at the AB-12345-X today")]
