@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import clean, closing, sales
+from orderlens.plans import clean, closing, sales, scores
 from orderlens.sinks import Release, cached, write_table
 from orderlens.sources import shop_orders
 from orderlens.workspace import fresh_folder
@@ -33,3 +33,10 @@ def monthly_close(spark: SparkSession, source_dir: str, output: str | None = Non
     path = output or fresh_folder(spark, "monthly_close")
     write_table(closing.monthly_close(clean.clean_orders(shop_orders(spark, source_dir))), path)
     return closing.in_order(spark.read.parquet(path))
+
+
+def customer_scores(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write what every customer bought to ``<root>/totals`` and return it with scores from 1 to 5."""
+    root = output_root or fresh_folder(spark, "customer_scores")
+    write_table(scores.customer_totals(clean.clean_orders(shop_orders(spark, source_dir))), f"{root}/totals")
+    return scores.customer_scores(spark.read.parquet(f"{root}/totals"))

@@ -13,7 +13,8 @@ from orderlens.plans import exports as X
 from orderlens.plans import sales
 from orderlens.sinks import cached, write_csv, write_reports, write_table
 from orderlens.sources import order_exports, read_csv, shop_orders
-from orderlens.sources.paths import read_parquet_if_present
+from orderlens.sources.generate import generate_orders
+from orderlens.sources.paths import read_parquet_if_present, write_finished
 from orderlens.sources.tables import SHOP_ORDERS_SCHEMA
 from orderlens.workspace import fresh_folder
 
@@ -104,6 +105,26 @@ def orders_csv_export(spark: SparkSession, source_dir: str, output_dir: str | No
     return read_csv(spark, path, SHOP_ORDERS_SCHEMA, multiline=True)
 
 
+#: From this number of rows on, generated orders come every minute instead of every hour, so that their years stay in range.
+BY_MINUTE = 50_000_000
+
+
+def generated_orders_csv(spark: SparkSession, target: str, seed: int = 1, rows: int = 100_000) -> DataFrame:
+    """Synthetic orders as headed CSV files in ``target``, for trials without real orders; return them as read back.
+
+    A complete table that is already there is kept, whatever its seed; the rest of a
+    write that stopped is replaced.
+    """
+    if not write_finished(spark, target):
+        write_csv(generate_orders(spark, seed, rows, unit="MINUTE" if rows > BY_MINUTE else "HOUR"), target)
+    return read_csv(spark, target, StructType([f for f in SHOP_ORDERS_SCHEMA.fields if f.name != "loaded_at"]))
+
+
+def orders_generate(spark: SparkSession, source_dir: str, target: str | None = None, seed: int = 1) -> DataFrame:
+    """Generate as many orders as the shop has loaded, to try jobs at its size."""
+    return generated_orders_csv(spark, target or fresh_folder(spark, "orders_generate"), seed, shop_orders(spark, source_dir).count())
+
+
 def load_new_exports(spark: SparkSession, exports: DataFrame, table_root: str) -> DataFrame:
     """Append the rows of export files not loaded before; return the whole loaded table.
 

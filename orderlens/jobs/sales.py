@@ -11,9 +11,9 @@ from orderlens.functions import day_text, wall_clock
 from orderlens.jobs.exports import _read_or_none, _report_counts, run_sales_reports
 from orderlens.operators.versions import latest_per_key, null_key_rows
 from orderlens.plans import quality, sales
-from orderlens.sinks import write_table
+from orderlens.sinks import cached, write_table
 from orderlens.sources import shop_orders
-from orderlens.sources.paths import write_finished
+from orderlens.sources.paths import remove_folder, write_finished
 from orderlens.sources.tables import SHOP_ORDERS_SCHEMA
 from orderlens.workspace import fresh_folder
 
@@ -62,7 +62,7 @@ def orders_invalid_rows(spark: SparkSession, source_dir: str, quarantine: str |
 #
 # Layout under ``table_root``:
 #   current/id_range=<k>/    the live table, one row per order id, split by order-id range
-#   staged/batch=<key>/      merged rows of the ranges one batch touches, written first
+#   staged/batch=<key>/      merged rows of the ranges one batch touches, until it is recorded
 #   commits/                 one row per applied batch: (version, batch_key)
 #   quarantine/batch=<key>/  the batch's rows without an order id
 #
@@ -113,10 +113,14 @@ def upsert_orders(spark: SparkSession, batch: DataFrame, table_root: str, batch_
     there) takes the staged rows instead of merging again, so a range is never
     left half replaced; a stopped batch must be retried before any other batch
     is applied.  A batch already recorded in ``commits`` is not applied again.
-    Rows with a NULL order id go to ``quarantine/batch=<key>``.
+    Rows with a NULL order id go to ``quarantine/batch=<key>``.  The batch is read
+    once and kept in memory or on disk meanwhile; its staged rows go once it is recorded.
     """
-    cols = SHOP_ORDERS_SCHEMA.fieldNames()
-    rows = batch.select(*cols)
+    with cached(batch.select(*SHOP_ORDERS_SCHEMA.fieldNames()), True) as rows:
+        return _upsert(spark, rows, table_root, batch_key, id_range_width)
+
+
+def _upsert(spark: SparkSession, rows: DataFrame, table_root: str, batch_key: str, id_range_width: int) -> DataFrame:
     staged_path = f"{table_root}/staged/batch={batch_key}"
     commits = _read_or_none(spark, f"{table_root}/commits")
     previous, applied = None, False
@@ -132,7 +136,8 @@ def upsert_orders(spark: SparkSession, batch: DataFrame, table_root: str, batch_
     # Staged rows are taken only from a staging write that finished; a partial one is
     # merged again, which is safe because ``current`` is replaced only after staging.
     staged = spark.read.parquet(staged_path) if write_finished(spark, staged_path) else None
-    if staged is None:
+    staged_here = staged is None
+    if staged_here:
         incoming = _ranged(rows.where(F.col("order_id").isNotNull()), id_range_width)
         touched = incoming.select("id_range").distinct()
         existing = None
@@ -149,6 +154,8 @@ def upsert_orders(spark: SparkSession, batch: DataFrame, table_root: str, batch_
     version = 0 if previous is None else previous + 1
     (spark.createDataFrame([(version, batch_key)], "version bigint, batch_key string").coalesce(1)
      .write.mode("append").parquet(f"{table_root}/commits"))
+    if staged_here:
+        remove_folder(spark, staged_path)
     return current_table(spark, table_root)
 
 

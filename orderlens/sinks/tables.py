@@ -59,7 +59,7 @@ def write_csv(df: DataFrame, path: str, timestamp_format: str = TIMESTAMP_FORMAT
     NULL is an empty field and empty text is ``""``; white space is kept;
     timestamps carry microseconds and doubles their shortest exact form.
     """
-    (df.write.mode("overwrite")
+    (df.write.mode("overwrite").options(**MARKED)
        .option("header", True)
        .option("escape", '"')
        .option("quoteAll", False)

@@ -1,11 +1,13 @@
 """Clean orders, their joint release, exact sums and the monthly closing."""
 
+from bisect import bisect_left
+
 import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from orderlens.jobs import clean as jobs, reports
-from orderlens.plans import clean, closing, quality, sales
+from orderlens.plans import clean, closing, quality, sales, scores
 from orderlens.sinks import Release, read_released
 from orderlens.sources import shop_orders
 
@@ -62,3 +64,16 @@ def test_monthly_close(spark, folder):
 def test_halves_are_rounded_away_from_zero(spark):
     row = spark.createDataFrame([(1.005, 2.675)], "price double, discount double").select(closing.two_places("price", 18), closing.two_places("discount", 5)).first()
     assert [str(x) for x in row] == ["1.01", "2.68"]
+
+
+def test_customer_scores(spark, folder):
+    assert_same(jobs.customer_scores(spark, folder), duck(folder), scores.CUSTOMER_SCORES_SQL)
+
+
+@pytest.mark.parametrize("values", [[], [3], [1, 1, 1], list(range(5)), [7] * 9 + [1, 8], [x * x % 97 for x in range(30_000)]])
+def test_scores_follow_the_rank(spark, values):
+    totals = spark.createDataFrame([(i, None, v, None) for i, v in enumerate(values)], "customer_id long, last_order_at timestamp_ntz, orders long, revenue decimal(38,4)")
+    ordered, n = sorted(values), len(values)
+    cuts = scores.fifths(totals, "orders", n) if n else []
+    found = totals.select("orders", scores.score("orders", cuts, "bigint")).distinct().collect()
+    assert {tuple(r) for r in found} == {(v, 1 + 5 * bisect_left(ordered, v) // n) for v in values}

@@ -53,3 +53,13 @@ def test_ensure_writes_only_once(spark, scratch):
     again = ensure_orders(spark, f"{scratch}/orders", seed=2, rows=50)
     assert again.count() == 100
     assert first.exceptAll(again).count() == 0
+
+
+def test_a_complete_table_is_kept_and_a_partial_one_replaced(spark, scratch, sf0001):
+    import os
+    from orderlens.jobs import exports
+    first = sorted(map(str, exports.generated_orders_csv(spark, scratch, seed=1, rows=500).collect()))
+    assert len(first) == 500 and sorted(map(str, exports.generated_orders_csv(spark, scratch, seed=2, rows=9).collect())) == first
+    os.remove(f"{scratch.removeprefix('file:')}/_SUCCESS")
+    assert exports.generated_orders_csv(spark, scratch, seed=2, rows=9).count() == 9
+    assert exports.orders_generate(spark, sf0001).count() == spark.read.parquet(f"{sf0001}/shop_orders.parquet").count()

@@ -188,3 +188,9 @@ def test_upsert_retry_merges_again_when_staging_did_not_finish(spark, odd, scrat
             shutil.copy(os.path.join(partial, name), staged)
     sales.upsert_orders(spark, orders, scratch, "second")
     assert_same(sales.current_table(spark, scratch), duck(odd), current.CURRENT_ORDERS_SQL)
+
+
+def test_upsert_leaves_no_staged_rows(spark, odd, scratch):
+    import os
+    sales.orders_current_upsert(spark, odd, scratch, batches=2)
+    assert os.listdir(f"{scratch.removeprefix('file:')}/staged") == []
