@@ -3,6 +3,8 @@ incremental daily reports.  Each is safe to rerun after a stop."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -85,18 +87,19 @@ def _ranged(rows: DataFrame, width: int) -> DataFrame:
     return rows.withColumn("id_range", F.floor(F.col("order_id") / F.lit(width)).cast("bigint"))
 
 
-_RANGED_SCHEMA = StructType(SHOP_ORDERS_SCHEMA.fields + [StructField("id_range", LongType())])
-
-
-def _current_ranged(spark: SparkSession, table_root: str) -> DataFrame:
-    return spark.read.schema(_RANGED_SCHEMA).parquet(f"{table_root}/current")
+def _current_ranged(spark: SparkSession, table_root: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(StructType(schema.fields + [StructField("id_range", LongType())])).parquet(f"{table_root}/current")
 
 
-def current_table(spark: SparkSession, table_root: str) -> DataFrame:
+def current_table(spark: SparkSession, table_root: str, schema: StructType = SHOP_ORDERS_SCHEMA) -> DataFrame:
     """The committed current orders table (one row per order id), empty before the first batch."""
     if _latest_version(spark, f"{table_root}/commits") is None:
-        return spark.createDataFrame([], SHOP_ORDERS_SCHEMA)
-    return _current_ranged(spark, table_root).select(*SHOP_ORDERS_SCHEMA.fieldNames())
+        return spark.createDataFrame([], schema)
+    return _current_ranged(spark, table_root, schema).select(*schema.fieldNames())
+
+
+def _latest_order(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, "order_id", "loaded_at")
 
 
 def upsert_orders(spark: SparkSession, batch: DataFrame, table_root: str, batch_key: str,
@@ -116,11 +119,23 @@ def upsert_orders(spark: SparkSession, batch: DataFrame, table_root: str, batch_
     Rows with a NULL order id go to ``quarantine/batch=<key>``.  The batch is read
     once and kept in memory or on disk meanwhile; its staged rows go once it is recorded.
     """
+    return merge_batch(spark, batch, table_root, batch_key, _latest_order, SHOP_ORDERS_SCHEMA, id_range_width)
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, table_root: str, batch_key: str, merge: Callable[[DataFrame], DataFrame],
+                schema: StructType, id_range_width: int = ID_RANGE_WIDTH) -> DataFrame:
+    """Apply one batch as :func:`upsert_orders` does, to a table of any ``schema`` that begins with the order columns.
+
+    ``merge`` gets the stored and the new rows of the touched ranges together (columns that
+    only the table has are NULL in new rows) and returns the rows to store.  It must give the
+    same rows however the loaded rows were split into batches.
+    """
     with cached(batch.select(*SHOP_ORDERS_SCHEMA.fieldNames()), True) as rows:
-        return _upsert(spark, rows, table_root, batch_key, id_range_width)
+        return _merge(spark, rows, table_root, batch_key, merge, schema, id_range_width)
 
 
-def _upsert(spark: SparkSession, rows: DataFrame, table_root: str, batch_key: str, id_range_width: int) -> DataFrame:
+def _merge(spark: SparkSession, rows: DataFrame, table_root: str, batch_key: str, merge: Callable[[DataFrame], DataFrame],
+           schema: StructType, id_range_width: int) -> DataFrame:
     staged_path = f"{table_root}/staged/batch={batch_key}"
     commits = _read_or_none(spark, f"{table_root}/commits")
     previous, applied = None, False
@@ -130,7 +145,7 @@ def _upsert(spark: SparkSession, rows: DataFrame, table_root: str, batch_key: st
                                  F.max(F.when(F.col("batch_key") == batch_key, F.lit(1)))).first()
         previous, applied = last, seen is not None
     if applied:
-        return current_table(spark, table_root)
+        return current_table(spark, table_root, schema)
     (null_key_rows(rows, "order_id").write.mode("overwrite")
      .parquet(f"{table_root}/quarantine/batch={batch_key}"))
     # Staged rows are taken only from a staging write that finished; a partial one is
@@ -143,10 +158,9 @@ def _upsert(spark: SparkSession, rows: DataFrame, table_root: str, batch_key: st
         existing = None
         if previous is not None:
             # The semi-join on the partition column lets Spark prune the ranges not touched.
-            existing = _current_ranged(spark, table_root).join(touched, "id_range", "left_semi")
-        both = incoming if existing is None else existing.unionByName(incoming)
-        merged = latest_per_key(both, "order_id", "loaded_at")
-        write_table(merged, staged_path)
+            existing = _current_ranged(spark, table_root, schema).join(touched, "id_range", "left_semi")
+        both = incoming if existing is None else existing.unionByName(incoming, allowMissingColumns=True)
+        write_table(merge(both), staged_path)
         staged = spark.read.parquet(staged_path)
     # Rebalanced by range, so the number of files grows with the rows, not with tasks times ranges.
     (staged.hint("rebalance", "id_range").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -156,7 +170,7 @@ def _upsert(spark: SparkSession, rows: DataFrame, table_root: str, batch_key: st
      .write.mode("append").parquet(f"{table_root}/commits"))
     if staged_here:
         remove_folder(spark, staged_path)
-    return current_table(spark, table_root)
+    return current_table(spark, table_root, schema)
 
 
 def load_time_cutoffs(orders: DataFrame, batches: int) -> list:
@@ -168,18 +182,23 @@ def load_time_cutoffs(orders: DataFrame, batches: int) -> list:
     return [lo + (hi - lo) * (i + 1) / batches for i in range(batches - 1)] + [hi]
 
 
-def orders_current_upsert(spark: SparkSession, source_dir: str, table_root: str | None = None,
-                          batches: int = 3, id_range_width: int = ID_RANGE_WIDTH) -> DataFrame:
-    """Apply the loaded rows in ``batches`` runs of increasing load time; return the current table."""
-    root = table_root or fresh_folder(spark, "orders_current")
-    orders = shop_orders(spark, source_dir)
+def load_batches(orders: DataFrame, batches: int) -> Iterator[tuple[str, DataFrame]]:
+    """The rows in ``batches`` parts of increasing load time, each with a key that names it."""
     lower = None
     for cutoff in load_time_cutoffs(orders, batches):
         in_batch = F.col("loaded_at") <= wall_clock(cutoff)
         if lower is not None:
             in_batch = in_batch & (F.col("loaded_at") > wall_clock(lower))
-        upsert_orders(spark, orders.where(in_batch), root, cutoff.strftime("%Y%m%dT%H%M%S%f"), id_range_width)
+        yield cutoff.strftime("%Y%m%dT%H%M%S%f"), orders.where(in_batch)
         lower = cutoff
+
+
+def orders_current_upsert(spark: SparkSession, source_dir: str, table_root: str | None = None,
+                          batches: int = 3, id_range_width: int = ID_RANGE_WIDTH) -> DataFrame:
+    """Apply the loaded rows in ``batches`` runs of increasing load time; return the current table."""
+    root = table_root or fresh_folder(spark, "orders_current")
+    for key, rows in load_batches(shop_orders(spark, source_dir), batches):
+        upsert_orders(spark, rows, root, key, id_range_width)
     return current_table(spark, root)
 
 
