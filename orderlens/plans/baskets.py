@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from orderlens.operators import top_k_per_group
 from orderlens.plans.sales import normalized_product
 
-#: Products of one customer that a task pairs with all the others.
-SLICE = 500
+#: Products of one customer that a task pairs with all the others, and pairs that a task is to count.
+SLICE, PAIRS = 500, 2_000_000
 
 
 def customer_products(orders: DataFrame) -> DataFrame:
@@ -31,12 +31,14 @@ def bought_together(bought: DataFrame, k: int = 10, slice_size: int = SLICE) ->
     one, ``lift`` how many times as many that is as among all customers.  Equal numbers of
     customers rank by the other product's code.
     """
-    slices = bought.groupBy("customer_id").agg(F.ceil(F.count(F.lit(1)) / slice_size).cast("int").alias("slices"))
-    sliced = bought.join(slices, "customer_id")
+    sizes = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    # The pairs are far more than the rows that they come from, so their number decides how many tasks count them.
+    tasks = int((sizes.agg(F.sum(F.col("n").cast("double") ** 2)).first()[0] or 0) / 2 / PAIRS) + 1
+    sliced = bought.join(sizes.select("customer_id", F.ceil(F.col("n") / slice_size).cast("int").alias("slices")), "customer_id")
     one = sliced.select("customer_id", "product_id", F.pmod(F.xxhash64("product_id"), "slices").cast("int").alias("slice"))
     other = sliced.select("customer_id", F.col("product_id").alias("other_product_id"),
                           F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
-    pairs = (one.join(other, ["customer_id", "slice"]).where("product_id < other_product_id")
+    pairs = (one.repartition(tasks, "customer_id", "slice").join(other, ["customer_id", "slice"]).where("product_id < other_product_id")
                 .groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("customers")))
     # Each pair was counted once; it ranks among the partners of both its products.
     sides = F.explode(F.array(F.struct("product_id", "other_product_id"),
