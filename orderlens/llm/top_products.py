@@ -2,8 +2,8 @@
 
 Vectors are sorted by length into blocks, longest first, and searched block by
 block for blocks of queries.  The first block gives each query a score that its
-results must reach.  Elsewhere a vector is passed over when its length cannot
-reach that score, or when the inner product over the leading directions of a
+results must reach.  Blocks whose longest vector cannot reach it are never sent to
+the query.  In the others a vector is passed over when its own length cannot reach it, or when the inner product over the leading directions of a
 singular value decomposition, plus the product of the lengths of the rest
 (Cauchy-Schwarz), stays below it.  Only the vectors that remain are multiplied
 out, so the result is exact.
@@ -104,19 +104,39 @@ def top_inner_products(vectors: DataFrame, asked: Column, k: int = 20, scale: in
     parts = -(-queries.count() // QUERIES) or 1
     queries = scratch.keep("queries", queries.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")))
 
-    def search(candidates: DataFrame, queries: DataFrame, blocks: int) -> DataFrame:
-        spread = candidates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-        asked_of = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        return (spread.groupBy("block", "part").cogroup(asked_of.groupBy("block", "part")).applyInPandas(searcher(rotation, k), FOUND))
+    def search(candidates: DataFrame, queries: DataFrame) -> DataFrame:
+        return candidates.groupBy("block", "part").cogroup(queries.groupBy("block", "part")).applyInPandas(searcher(rotation, k), FOUND)
 
     lowest = F.lit(float("-inf"))
-    longest = search(sorted_blocks.where("block = 0"), queries.withColumn("least", lowest), 1)
-    reached = (longest.groupBy(F.col("query_id").alias("vec_id")).agg(F.min("score").cast("double").alias("least"), F.count("*").alias("n"))
-                      .where(F.col("n") >= k).select("vec_id", "least"))
-    queries = scratch.keep("reached", queries.join(reached, "vec_id", "left").withColumn("least", F.coalesce("least", lowest)))
+    longest = sorted_blocks.where("block = 0").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    first = scratch.keep("first", search(longest, queries.withColumns({"block": F.lit(0), "least": lowest})))
+    reached = (first.groupBy(F.col("query_id").alias("vec_id")).agg(F.min("score").cast("double").alias("least"), F.count("*").alias("n"))
+                    .where(F.col("n") >= k).select("vec_id", "least"))
+    queries = with_last_block(queries.drop("part").join(reached, "vec_id", "left").withColumn("least", F.coalesce("least", lowest)), sorted_blocks)
+    # Queries that need equally many blocks share a part, so that a block is copied to few parts.
+    queries = scratch.keep("reached", queries.repartitionByRange(parts, "last_block", "vec_id").withColumn("part", F.spark_partition_id()))
+
+    needs = queries.groupBy("part").agg(F.max("last_block").alias("last_block"))
+    needs = needs.select(F.collect_list(F.struct("part", "last_block"))).scalar()
+    needed = F.filter("needs", lambda need: need["last_block"] >= F.col("block"))
+    rest = (sorted_blocks.where("block > 0").withColumn("needs", needs)
+                         .withColumn("part", F.explode(F.transform(needed, lambda need: need["part"]))).drop("needs"))
+    asked_of = queries.where("last_block > 0").withColumn("block", F.explode(F.sequence(F.lit(1), F.col("last_block"))))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (search(sorted_blocks, queries, blocks).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    return (first.union(search(rest, asked_of)).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+                 .select("query_id", "rank", "vec_id", "score"))
+
+
+def with_last_block(queries: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Queries with the number of the last block whose longest vector can still reach the score ``least``.
+
+    Blocks are numbered by falling length, so none behind it has to be searched.  One
+    number for each block goes to the tasks.
+    """
+    tops = blocks.groupBy("block").agg(F.max("length").alias("top")).select(F.collect_list(F.struct("block", "top"))).scalar()
+    reaching = F.filter("tops", lambda b: b["top"] * F.col("length") * (1 + 1e-9) + 1e-6 >= F.col("least"))
+    last = F.coalesce(F.array_max(F.transform(reaching, lambda b: b["block"])), F.lit(0))
+    return queries.withColumn("tops", tops).withColumn("last_block", last).drop("tops")
 
 
 def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:

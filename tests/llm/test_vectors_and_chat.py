@@ -11,7 +11,10 @@ import corpus_pipeline
 from orderlens.llm import chat_format, top_products
 
 
-def test_top_products_are_those_of_all_pairs(spark):
+@pytest.mark.parametrize("sizes", [(16_384, 4_096), (20, 4)])
+def test_top_products_are_those_of_all_pairs(spark, monkeypatch, sizes):
+    monkeypatch.setattr(top_products, "VECTORS", sizes[0])
+    monkeypatch.setattr(top_products, "QUERIES", sizes[1])
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=8) * rng.choice([0.1, 1, 3])]) for i in range(300)]
     rows += [(300, None), (320, [1.0, None] + [0.0] * 6), (340, [math.nan] * 8), (360, rows[0][1]), (361, rows[0][1])]
@@ -22,6 +25,14 @@ def test_top_products_are_those_of_all_pairs(spark):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_queries_are_not_sent_to_blocks_that_cannot_reach_their_score(spark):
+    blocks = spark.createDataFrame([(0, 9.0), (0, 8.0), (1, 8.0), (1, 5.0), (3, 2.0), (4, 0.0)], "block int, length double")
+    queries = spark.createDataFrame([(1, 1.0, 8.5), (2, 1.0, 8.0), (3, 2.0, 4.0), (4, 1.0, float("-inf")), (5, 0.0, 0.0), (6, 1.0, -3.0)], "vec_id long, length double, least double")
+    last = {r["vec_id"]: r["last_block"] for r in top_products.with_last_block(queries, blocks).collect()}
+    assert last == {1: 0, 2: 1, 3: 3, 4: 4, 5: 4, 6: 4}
+    assert top_products.with_last_block(queries, blocks.limit(0)).where("last_block <> 0").isEmpty()
+
+
 def test_top_products_of_an_empty_table(spark):
     rows = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert top_products.top_inner_products(rows, F.col("vec_id") % 20 == 0).collect() == []
