@@ -172,6 +172,25 @@ def test_repeated_passages_go_where_they_occur_later(spark):
         1: (rows[0][1], 0), 2: ("start\nend", 3), 3: (rows[2][1], 0), 4: ("", 5), 5: (None, 0), 6: ("b\nc", 0)}
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_repeated_lines_are_those_of_all_windows(spark, seed):
+    rng = np.random.default_rng(seed)
+    texts = [None, "", " ", "a\n\n"] + ["\n".join(rng.choice(["a", "b", "c d", "e", "", " "], rng.integers(1, 12))) for _ in range(60)]
+    lines = [[] if text is None else text.split("\n") for text in texts]
+    windows = [(tuple(own[i:i + 3]), doc, i) for doc, own in enumerate(lines) for i in range(max(len(own) - 2, min(1, len(own))))]
+    seen, gone = set(), set()
+    for window, doc, i in windows:
+        if "".join(window).strip():
+            if window in seen:
+                gone |= {(doc, i + k) for k in range(len(window))}
+            seen.add(window)
+    want = {doc: (texts[doc] and "\n".join(line for i, line in enumerate(own) if (doc, i) not in gone), sum(at == doc for at, _ in gone))
+            for doc, own in enumerate(lines)}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = rows_of(repeated_lines.remove_repeated_lines(rows))
+    assert {i: (r["text"], r["n_removed_lines"]) for i, r in found.items()} == want and gone
+
+
 def test_repeated_passages_on_one_line_and_short_copies_go(spark):
     sentences = [" ".join(f"{word}{i}" for i in range(20)) + "." for word in ("a", "b", "c", "d")]
     line, plain = " ".join(sentences), long_text(8, 60)
@@ -248,3 +267,33 @@ def test_languages_of_held_out_texts(spark, sf001):
                                        F.lit("").alias("suffix"), F.col("source").alias("host"))
     found = languages.identify(rows, languages.fit(docs.where(~held_out)))
     assert found.select(F.avg((F.col("language") == F.col("lang")).cast("int"))).first()[0] > 0.9
+
+
+def test_language_is_the_product_of_all_evidence(spark):
+    """Every posterior, worked out row by row from the text, its declared language, its host and the host's suffix."""
+    words = {"x": "bada gado daba", "y": "kiti piki tipi", "z": "bada piki soso"}
+    rng = np.random.default_rng(5)
+    text = lambda lang, n: " ".join(rng.choice(words[lang].split(), n))
+    langs, table = languages.fit(spark.createDataFrame([(lang, text(lang, 50)) for lang in words for _ in range(5)], "lang string, text string"))
+    rows = [(i, text("xyyz"[i % 4], 1 + i % 3), [None, "x", "Y"][i % 3], ["", "net"][i % 2], [None, "a", "b"][i // 2 % 3]) for i in range(60)]
+    rows += [(60, None, "x", "net", "a"), (61, "12 !", None, None, "c"), (62, "", "y", "net", None)]
+
+    def likelihood(text):
+        data = re.sub("[^a-z]+", " ", text or "").encode()
+        grams = [(a * 961 + b * 31 + c) * 2654435761 % 2**32 >> 17 for a, b, c in zip(data, data[1:], data[2:])]
+        sums = languages.WEIGHT * np.array([sum(float(row[g]) for g in grams) for row in table])
+        return sums - sums.max(), len(grams)
+
+    evidence = {i: (*likelihood(text), (declared or "").lower(), suffix or "", host or "") for i, text, declared, suffix, host in rows}
+    counts = lambda fits: sum((np.eye(3)[np.argmax(e[0])] for e in evidence.values() if e[1] and fits(e)), np.zeros(3))
+    smooth = lambda own, wider: (own + languages.PRIOR_ROWS * wider) / (own.sum() + languages.PRIOR_ROWS)
+    everything, found = counts(lambda e: True), rows_of(languages.identify(
+        spark.createDataFrame(rows, "doc_id long, text string, declared string, suffix string, host string"), (langs, table)))
+    for i, (score, n, declared, suffix, host) in evidence.items():
+        known = counts(lambda e: e[3:] == (suffix, host)).sum() > 0
+        wider = smooth(counts(lambda e: e[3] == suffix), smooth(everything, np.full(3, 1 / 3)))
+        prior = smooth(counts(lambda e: e[3:] == (suffix, host)), wider) if known else np.ones(3)
+        weight = np.exp(score) * prior * (counts(lambda e: e[2] == declared) + 1) / (everything + languages.PRIOR_ROWS)
+        assert found[i]["language"] == langs[np.argmax(weight)], i
+        assert found[i]["probability"] == pytest.approx(weight.max() / weight.sum()), i
+        assert found[i]["accepted"] == (n > 0 and weight.max() >= 0.5 * weight.sum()), i
