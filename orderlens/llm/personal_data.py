@@ -71,18 +71,20 @@ def _places(docs: DataFrame, contexts: DataFrame) -> DataFrame:
 
     A context ends before a word, or inside one after a character that may stand
     before an identifier.  Marks at its end count by themselves too, as they are
-    the context of what follows an identifier.
+    the context of what follows an identifier.  Everything is counted by its hash before
+    it meets ``contexts``, so that join makes no row for each place.
     """
     words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(r"[^\s]+\s*"), F.lit(0))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     parts = F.split("word", r"(?<=[^\s\p{L}0-9._@+-])(?=[^\s])")
     before = lambda _, i: F.lower(F.right(F.array_join(F.slice("parts", F.greatest(i - 38, F.lit(1)), F.least(i + 1, F.lit(40))), ""), F.lit(40)))
     marks = lambda x: F.array(x, F.nullif(F.regexp_extract(x, r"([^\s\p{L}0-9]+\s*)$", 1), x))
     ends = words.select("n", parts.alias("parts")).select("n", F.transform("parts", before).alias("ends"))
-    ends = ends.select("n", F.explode(F.flatten(F.transform("ends", marks))).alias("context")).join(contexts, "context", "left_semi")
+    ends = ends.select("n", F.explode(F.flatten(F.transform("ends", marks))).alias("context")).where("context is not null")
     # A match of no length at the start of every word, so that the pairs of words overlap.
     pairs = docs.select(F.explode(F.regexp_extract_all("text", F.lit(rf"(?<!\S)(?={WIDE})"), F.lit(1))).alias("pair"))
-    pairs = pairs.select(F.lit(1).alias("n"), F.lower("pair").alias("context")).join(contexts, "context", "left_semi")
-    return ends.unionByName(pairs).groupBy("context").agg(F.sum("n").alias("places"))
+    pairs = pairs.select(F.lit(1).cast("long").alias("n"), F.lower("pair").alias("context"))
+    places = ends.unionByName(pairs).groupBy(F.xxhash64("context").alias("hash")).agg(F.sum("n").alias("places"))
+    return places.join(contexts.select("context", F.xxhash64("context").alias("hash")), "hash").select("context", "places")
 
 
 def find_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
