@@ -36,6 +36,9 @@ WIDE = r"(\S{1,24}\s{1,3}\S{1,24}\s{1,3}[^\s\p{L}0-9._@+-]{0,3})"
 SPAN = "struct<start: int, end: int, kind: string, value: string, contexts: array<string>>"
 #: Rounds of scoring, different seeds that a pattern needs, and the confidence to report by.
 ROUNDS, SUPPORT, CONFIDENCE = 3, 5, 0.8
+#: Numbers of 64 bits in the table that rules out other contexts before they are counted (half a megabyte).
+#: It always has this size; with very many patterns it rules out less, which changes no result.
+SLOTS = 1 << 16
 
 
 def _spans(text: Column, kind: str, probe: str, form: str) -> Column:
@@ -66,13 +69,25 @@ def _valid(kind: str, value: Column) -> Column:
             "phone": F.length(digits).between(9, 15)}.get(kind, F.lit(True))
 
 
+def _slot_and_bit(hashed: Column) -> tuple[Column, Column]:
+    return F.pmod(hashed, F.lit(SLOTS)), F.pmod(F.shiftright(hashed, 16), F.lit(64)).cast("int")
+
+
+def _marked(contexts: DataFrame) -> Column:
+    """One array of ``SLOTS`` numbers with a bit set for the hash of each of ``contexts``."""
+    slot, bit = _slot_and_bit(F.xxhash64("context"))
+    marks = contexts.groupBy(slot.alias("id")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    every = contexts.sparkSession.range(SLOTS).join(marks, "id", "left").select(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")).alias("slot"))
+    return every.agg(F.transform(F.array_sort(F.collect_list("slot")), lambda x: x["bits"]).alias("bits")).scalar()
+
+
 def _places(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     """How often each of ``contexts`` occurs in all texts, whatever follows it: context and places.
 
     A context ends before a word, or inside one after a character that may stand
     before an identifier.  Marks at its end count by themselves too, as they are
-    the context of what follows an identifier.  Everything is counted by its hash before
-    it meets ``contexts``, so that join makes no row for each place.
+    the context of what follows an identifier.  Most other contexts are ruled out where
+    they are found; the rest are counted by hash before they meet ``contexts``.
     """
     words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(r"[^\s]+\s*"), F.lit(0))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     parts = F.split("word", r"(?<=[^\s\p{L}0-9._@+-])(?=[^\s])")
@@ -83,7 +98,9 @@ def _places(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     # A match of no length at the start of every word, so that the pairs of words overlap.
     pairs = docs.select(F.explode(F.regexp_extract_all("text", F.lit(rf"(?<!\S)(?={WIDE})"), F.lit(1))).alias("pair"))
     pairs = pairs.select(F.lit(1).cast("long").alias("n"), F.lower("pair").alias("context"))
-    places = ends.unionByName(pairs).groupBy(F.xxhash64("context").alias("hash")).agg(F.sum("n").alias("places"))
+    slot, bit = _slot_and_bit(F.col("hash"))
+    places = ends.unionByName(pairs).select("n", F.xxhash64("context").alias("hash"))
+    places = places.where(F.getbit(F.get(_marked(contexts), slot), bit) == 1).groupBy("hash").agg(F.sum("n").alias("places"))
     return places.join(contexts.select("context", F.xxhash64("context").alias("hash")), "hash").select("context", "places")
 
 

@@ -142,6 +142,15 @@ def test_common_words_before_known_data_reveal_nothing(spark):
     assert found[90]["spans"] == "" and found[3]["n_email"] == 1
 
 
+def test_places_of_contexts_are_all_their_places(spark):
+    texts = ["the cat, the dog: the cat,  the end", "The cat sat; the\ncat ran", None, "", "key=a key=b key= c"]
+    wanted = {"the ": 5, "key=": 2, "key= ": 1, "the cat, ": 1, "the dog: ": 1, "cat sat; ": 1, "absent ": 0}
+    contexts = spark.createDataFrame([(x,) for x in wanted], "context string")
+    docs = spark.createDataFrame([(x,) for x in texts], "text string").repartition(2)
+    found = {r.context: r.places for r in personal_data._places(docs, contexts).collect()}
+    assert found == {x: n for x, n in wanted.items() if n}
+
+
 def test_quality_counts(docs):
     found = rows_of(quality.judge(docs))
     for i, text in enumerate(texts()):
