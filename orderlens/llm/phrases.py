@@ -164,15 +164,15 @@ def _mark_frequent(least: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[
 
 
 def _count_phrases(longest: int, bits: int, tables: list[Broadcast]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of the likely phrases, of their words, and of all words (as phrase null)."""
+    """Counts of the likely phrases, of each word, and of all words (as phrase null).
+
+    A word that stands in a phrase of one share of the text also counts where it stands alone in the others.
+    """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, numbers, words in _shards(batches):
-            often = np.bincount(numbers, minlength=len(words) + 1)
-            found = [(pa.nulls(1, pa.string()), often[1:].sum(keepdims=True))]
+            often = np.bincount(numbers, minlength=len(words) + 1)[1:]
+            found = [(pa.nulls(1, pa.string()), often.sum(keepdims=True)), (words, often)]
             for phrases, counts in _likely(PhraseIndex(numbers, longest), lang, words, [x.value for x in tables], bits):
-                if len(phrases) == 2:
-                    used = np.unique(np.concatenate(phrases))
-                    found.append((words.take(pa.array(used - 1)), often[used]))
                 found.append((pc.binary_join_element_wise(*[words.take(pa.array(x - 1)) for x in phrases], " "), counts))
             for phrases, counts in found:
                 yield pa.record_batch({"lang": pa.array([lang]).take(pa.array(np.zeros(len(counts), np.int64))),

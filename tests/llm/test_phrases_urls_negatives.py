@@ -43,6 +43,15 @@ def test_phrases_are_those_of_a_plain_count(spark, monkeypatch, longest, top, bi
     assert found and {tuple(r) for r in found} == firm_phrases(rows, longest, 10, top, 50)
 
 
+def test_phrases_do_not_depend_on_how_documents_are_dealt(spark):
+    rng = np.random.default_rng(3)
+    words = ["new", "york"] + [f"w{i}" for i in range(40)]
+    rows = [(" ".join(rng.choice(words, rng.integers(0, 40), p=[.2, .2] + [.6 / 40] * 40)), "en") for _ in range(150)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    for parts in (1, 15):
+        assert {tuple(r) for r in phrases.find_phrases(docs.repartition(parts)).collect()} == firm_phrases(rows, 3, 10, 2000, 50)
+
+
 def test_no_text_has_no_phrases(spark):
     assert phrases.find_phrases(spark.createDataFrame([], "text string, lang string")).collect() == []
     assert phrases.find_phrases(spark.createDataFrame([(None, None), (" ", "en")], "text string, lang string")).collect() == []
