@@ -52,6 +52,15 @@ def test_phrases_do_not_depend_on_how_documents_are_dealt(spark):
         assert {tuple(r) for r in phrases.find_phrases(docs.repartition(parts)).collect()} == firm_phrases(rows, 3, 10, 2000, 50)
 
 
+def test_words_count_where_they_form_no_phrase(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", 500)
+    rows = [("red apple", "en")] * 12 + [(f"red\napple\nx{i} red", "en") for i in range(200)]
+    counts = spark.createDataFrame(rows, "text string, lang string").coalesce(1).mapInArrow(
+        phrases._count_phrases(2, 15, [spark.sparkContext.broadcast(np.zeros(2 ** 12, np.uint8))]), "lang string, phrase string, f long")
+    found = {r["phrase"]: r["f"] for r in counts.groupBy("phrase").agg(F.sum("f").alias("f")).collect()}
+    assert found == {None: 824, "red": 412, "apple": 212} | {f"x{i}": 1 for i in range(200)}
+
+
 def test_no_text_has_no_phrases(spark):
     assert phrases.find_phrases(spark.createDataFrame([], "text string, lang string")).collect() == []
     assert phrases.find_phrases(spark.createDataFrame([(None, None), (" ", "en")], "text string, lang string")).collect() == []
