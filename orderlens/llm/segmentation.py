@@ -30,6 +30,8 @@ SPACE = "▁"
 UNKNOWN = 10.0
 #: Words that a worker remembers; beyond this it starts afresh, which changes no result.
 REMEMBERED = 2_500_000
+#: Words whose n best cuts a worker keeps, and the length of the longest of them.
+KEPT, SHORT = 20_000, 40
 
 
 class Pieces:
@@ -53,7 +55,9 @@ class Pieces:
         self.trailing = "".join(c for c in ".,;:!?" if c not in after_letter)
         self.unknown = min(score for score, _ in self.pieces.values()) - UNKNOWN
         content = [b"" if special[i] else bytes([int(names[i][3:5], 16)]) if model.is_byte(i) else names[i].replace(SPACE, " ").encode() for i in size]
+        self.spelling = content
         self.content, self.starts = np.frombuffer(b"".join(content), np.uint8), running(np.array(list(map(len, content))))
+        self.kept: dict[tuple[str, int], list[tuple[float, np.ndarray, bool]]] = {}
         self.forget()
 
     def forget(self) -> None:
@@ -92,6 +96,17 @@ class Pieces:
                 heapq.heappush(queue, (-(best[start] + score + after), order, start, after + score, (start, piece, path)))
         return found
 
+    def changes(self, word: str, n: int) -> list[tuple[float, np.ndarray, bool]]:
+        """The ``n`` best cuts of ``word``: how far each scores below the best, its ids, and whether they spell the same as the best."""
+        found = self.kept.get((word, n))
+        if found is None:
+            cuts = self.cuts(word, n)
+            spelled = [b"".join([self.spelling[i] for i in ids]) for _, ids in cuts]
+            found = [(score - cuts[0][0], np.array(ids, np.int32), x == spelled[0]) for (score, ids), x in zip(cuts, spelled)]
+            if len(word) <= SHORT and len(self.kept) < KEPT:
+                self.kept[word, n] = found
+        return found
+
     def parts(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Each word with its leading space, apart from trailing punctuation that no piece joins to a letter."""
         words = pc.binary_join_element_wise(SPACE, words, "")
@@ -134,11 +149,12 @@ def pieces_of(path: str) -> Pieces:
 
 
 def segment(docs: DataFrame, model: str | None = None, n: int = 3) -> DataFrame:
-    """Encode every document in its best cut, score the ``n`` best ones, and decode it again.
+    """Encode every document in its ``n`` best cuts, score them, and decode them again.
 
     One row for each input row: doc_id, ids (of the best cut), scores and sizes
     (score and number of pieces of the n best cuts of the whole text, best first;
-    fewer if it has fewer) and restored (decoding ``ids`` gives the text back).
+    fewer if it has fewer), restored (decoding each of the cuts gives the text back)
+    and others (the ids of the second, third, ... best cut).
     A piece's score is the one in the model file, and a cut's score their sum.
     Missing and empty texts have no pieces and
     one cut.  A text that holds the vocabulary's own mark for a space is not
@@ -162,21 +178,41 @@ def segment(docs: DataFrame, model: str | None = None, n: int = 3) -> DataFrame:
             at = ends[starts]
             spelled, letters = gather(pieces.content, pieces.starts, ids)
             totals, gaps = sum_between_floats(pieces.score[rows], starts), pieces.gap[rows]
-            scores, sizes, restored = [], [], []
+            scores, sizes, restored, others = [], [], [], []
             for i, text in enumerate(texts.cast(pa.binary()).to_pylist()):
                 a, b = starts[i], starts[i + 1]
                 near = a + (np.argpartition(gaps[a:b], n - 1)[:n - 1] if b - a >= n else np.arange(b - a))
-                cuts = [(0.0, 0)]
-                for word in near:
-                    options = pieces.cuts(pieces.known[int(rows[word])].as_py(), n)
-                    cuts = heapq.nlargest(n, [(score + other[0] - options[0][0], size + len(other[1]) - len(options[0][1])) for score, size in cuts for other in options])
-                scores.append([totals[i] + score for score, _ in cuts])
-                sizes.append([int(at[i + 1] - at[i]) + size for _, size in cuts])
-                restored.append(spelled[letters[at[i]]:letters[at[i + 1]]].tobytes()[1:] == text)
-            yield pa.record_batch({"doc_id": block["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32())),
-                                   "scores": pa.array(scores, pa.list_(pa.float64())), "sizes": pa.array(sizes, pa.list_(pa.int64())), "restored": restored})
-
-    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, ids array<int>, scores array<double>, sizes array<long>, restored boolean")
+                # Score and size, each against the best cut, and the words that are cut otherwise.
+                cuts = [(0.0, 0, ())]
+                for word in np.sort(near).tolist():
+                    (_, best, _), *changes = pieces.changes(pieces.known[int(rows[word])].as_py(), n)
+                    cuts = heapq.nlargest(n, cuts + [(score + less, size + len(new) - len(best), (*changed, (word, new, spells)))
+                                                     for score, size, changed in cuts for less, new, spells in changes],
+                                          key=lambda cut: (cut[0], not cut[2], cut[1]))
+                scores.append([totals[i] + score for score, _, _ in cuts])
+                sizes.append([int(at[i + 1] - at[i]) + size for _, size, _ in cuts])
+                others.append([_with_changes(ids, ends, a, b, changed) for _, _, changed in cuts[1:]])
+                same = all(spells for _, _, changed in cuts for _, _, spells in changed)
+                restored.append(same and spelled[letters[at[i]]:letters[at[i + 1]]].tobytes()[1:] == text)
+            yield pa.record_batch({"doc_id": block["doc_id"], "ids": _lists(pa.array(ids, pa.int32()), at),
+                                   "scores": pa.array(scores, pa.list_(pa.float64())), "sizes": pa.array(sizes, pa.list_(pa.int64())), "restored": restored,
+                                   "others": _lists(_lists(pa.array(np.concatenate([np.empty(0, np.int32), *(x for cuts in others for x in cuts)])),
+                                                           running([len(x) for cuts in others for x in cuts])), running([len(cuts) for cuts in others]))})
+
+    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, ids array<int>, scores array<double>, sizes array<long>, restored boolean, others array<array<int>>")
+
+
+def _with_changes(ids: np.ndarray, ends: np.ndarray, start: int, stop: int, changed: tuple[tuple[int, np.ndarray, bool], ...]) -> np.ndarray:
+    """The ids of the words from ``start`` to ``stop``, with other ids for the words in ``changed``."""
+    found, at = [], start
+    for word, new, _ in changed:
+        found += [ids[ends[at]:ends[word]], new]
+        at = word + 1
+    return np.concatenate([*found, ids[ends[at]:ends[stop]]])
+
+
+def _lists(values: pa.Array, starts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), values)
 
 
 def join_spaces(texts: pa.Array) -> pa.Array:
@@ -191,5 +227,5 @@ def sum_between_floats(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def segmented_documents(spark: SparkSession, source: str) -> DataFrame:
-    """Best cut of every text in the ``documents`` table in ``source``, with the scores of the three best."""
+    """The three best cuts of every text in the ``documents`` table in ``source``, with their scores."""
     return segment(spark.read.parquet(f"{source}/documents.parquet"))

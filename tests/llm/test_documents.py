@@ -258,6 +258,19 @@ def test_the_best_cuts_are_those_of_all_cuts():
         assert [s for s, _ in pieces.cuts(word, 5)] == pytest.approx(sorted(every(word), reverse=True)[:5])
 
 
+def test_every_one_of_the_best_cuts_is_returned(spark):
+    pieces = segmentation.pieces_of(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rows = list(enumerate([None, "", "internationally", "the cat sat, internationally!", "x\u4e00y  z", "a", *texts()[9:12]]))
+    for r in segmentation.segment(spark.createDataFrame(rows, "doc_id long, text string"), n=4).collect():
+        cuts, text = [r["ids"], *r["others"]], rows[r["doc_id"]][1] or ""
+        assert r["restored"] and [len(ids) for ids in cuts] == r["sizes"] and len(set(map(tuple, cuts))) == len(cuts) == len(r["scores"])
+        assert all(pieces.decode(np.array(ids, np.int32)) == text for ids in cuts)
+        if 0 < len(text) < 40:
+            whole = pieces.cuts("\u2581" + text.replace(" ", "\u2581"), 4)
+            assert r["scores"] == pytest.approx([score for score, _ in whole], rel=1e-12)
+            assert len({score for score, _ in whole}) < len(whole) or cuts == [ids for _, ids in whole]
+
+
 def test_the_best_cuts_of_runs_of_spaces(spark):
     pieces = segmentation.pieces_of(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     rows = list(enumerate(["a   b", "  a b", "x    ", " ", "   ", "a  b   c", "if x:\n     y"]))
