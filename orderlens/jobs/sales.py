@@ -160,10 +160,11 @@ def _merge(spark: SparkSession, rows: DataFrame, table_root: str, batch_key: str
             # The semi-join on the partition column lets Spark prune the ranges not touched.
             existing = _current_ranged(spark, table_root, schema).join(touched, "id_range", "left_semi")
         both = incoming if existing is None else existing.unionByName(incoming, allowMissingColumns=True)
-        write_table(merge(both), staged_path)
+        # Dealt by ranges of order ids once: the merge then finds the rows of an order together,
+        # and each staged file holds rows of few id ranges, so that neither needs a shuffle of its own.
+        write_table(merge(both.repartitionByRange("order_id")), staged_path)
         staged = spark.read.parquet(staged_path)
-    # Rebalanced by range, so the number of files grows with the rows, not with tasks times ranges.
-    (staged.hint("rebalance", "id_range").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("id_range").parquet(f"{table_root}/current"))
     version = 0 if previous is None else previous + 1
     (spark.createDataFrame([(version, batch_key)], "version bigint, batch_key string").coalesce(1)

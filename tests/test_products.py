@@ -2,13 +2,14 @@
 
 import datetime as dt
 import itertools
+import pathlib
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
-from orderlens.jobs import products as jobs
+from orderlens.jobs import products as jobs, sales
 from orderlens.plans import baskets, demand, history
 from orderlens.sources import shop_orders
 
@@ -37,6 +38,17 @@ def test_history_does_not_depend_on_batches(spark, scratch):
         assert len(got) == len(expected) and set(got) == expected
 
 
+def test_a_batch_is_shuffled_once(spark, sf0001, scratch, monkeypatch):
+    """Rows are dealt out by order once for a batch: neither the merge nor the table written from it needs another shuffle of whole rows."""
+    plans = []
+    write = sales.write_table
+    monkeypatch.setattr(sales, "write_table", lambda df, path: (plans.append(df._jdf.queryExecution().executedPlan().toString()), write(df, path))[1])
+    jobs.add_to_history(spark, shop_orders(spark, sf0001), scratch, "1", id_range_width=100)
+    merged = plans[0].split("InMemoryTableScan")[0]
+    assert merged.count("Exchange") == 1 and "rangepartitioning(order_id" in merged
+    assert len(list(pathlib.Path(scratch.removeprefix("file:")).glob("current/*/*.parquet"))) < 60
+
+
 def test_bought_together(spark, folder, scratch):
     assert_same(jobs.products_bought_together(spark, folder, scratch), duck(folder), baskets.BOUGHT_TOGETHER_SQL)
 
