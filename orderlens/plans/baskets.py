@@ -1,8 +1,9 @@
 """Which products the same customers buy.
 
-Pairs are counted by joining each customer's products with themselves.  A customer
-with very many products would make one task count nearly all of them, so their
-products are dealt into slices, each of which meets all the others in a task of its own.
+Pairs are far more than the rows that they come from, so it is baskets that travel,
+not pairs.  The products are dealt into groups.  Each group has a task, which gets
+every basket with a product of the group and counts all pairs of these products alone.
+A customer with very many products is thereby shared by all tasks.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from orderlens.operators import top_k_per_group
 from orderlens.plans.sales import normalized_product
 
-#: Products of one customer that a task pairs with all the others, and pairs that a task is to count.
-SLICE, PAIRS = 500, 2_000_000
+#: Pairs that a task is to count, where two groups of products for each core are too few.
+PAIRS = 50_000_000
 
 
 def customer_products(orders: DataFrame) -> DataFrame:
@@ -23,23 +24,25 @@ def customer_products(orders: DataFrame) -> DataFrame:
     return bought.where("customer_id is not null and product_id is not null").distinct()
 
 
-def bought_together(bought: DataFrame, k: int = 10, slice_size: int = SLICE) -> DataFrame:
+def bought_together(bought: DataFrame, k: int = 10, groups: int | None = None) -> DataFrame:
     """For each product the ``k`` others that most of its buyers bought too.
 
     ``bought`` comes from :func:`customer_products`; it is read several times and should
     be a written table.  ``share`` is the part of the product's buyers that bought the other
     one, ``lift`` how many times as many that is as among all customers.  Equal numbers of
-    customers rank by the other product's code.
+    customers rank by the other product's code.  ``groups`` is the number of groups of
+    products, which changes no result.
     """
-    sizes = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-    # The pairs are far more than the rows that they come from, so their number decides how many tasks count them.
-    tasks = int((sizes.agg(F.sum(F.col("n").cast("double") ** 2)).first()[0] or 0) / 2 / PAIRS) + 1
-    sliced = bought.join(sizes.select("customer_id", F.ceil(F.col("n") / slice_size).cast("int").alias("slices")), "customer_id")
-    one = sliced.select("customer_id", "product_id", F.pmod(F.xxhash64("product_id"), "slices").cast("int").alias("slice"))
-    other = sliced.select("customer_id", F.col("product_id").alias("other_product_id"),
-                          F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
-    pairs = (one.repartition(tasks, "customer_id", "slice").join(other, ["customer_id", "slice"]).where("product_id < other_product_id")
-                .groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("customers")))
+    if groups is None:
+        sizes = bought.groupBy("customer_id").agg(F.count(F.lit(1)).cast("double").alias("n"))
+        groups = max(2 * bought.sparkSession.sparkContext.defaultParallelism, int((sizes.agg(F.sum(F.col("n") ** 2)).first()[0] or 0) / 2 / PAIRS))
+    group_of = lambda product: F.pmod(F.xxhash64(product), F.lit(groups)).cast("int")
+    baskets = bought.groupBy("customer_id").agg(F.collect_list("product_id").alias("basket")).where(F.size("basket") > 1)
+    dealt = baskets.select("basket", F.explode(F.array_distinct(F.transform("basket", group_of))).alias("group")).repartitionById(groups, "group")
+    own = F.explode(F.filter("basket", lambda product: group_of(product) == F.col("group"))).alias("product_id")
+    pairs = (dealt.select("group", "basket", own).select("group", "product_id", F.explode("basket").alias("other_product_id"))
+                  .where("product_id < other_product_id")
+                  .groupBy("group", "product_id", "other_product_id").agg(F.count(F.lit(1)).alias("customers")))
     # Each pair was counted once; it ranks among the partners of both its products.
     sides = F.explode(F.array(F.struct("product_id", "other_product_id"),
                               F.struct(F.col("other_product_id").alias("product_id"), F.col("product_id").alias("other_product_id"))))

@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import pathlib
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,13 @@ def test_customers_with_many_products_are_split_without_loss(spark):
     assert all(lift.get((b, a), x) == x for (a, b), x in lift.items())
 
 
+def test_pairs_of_products_are_counted_where_they_arise(spark):
+    """Baskets are shuffled, pairs are not: there are far more of them."""
+    bought = spark.createDataFrame([(c, f"P{p}") for c in range(5) for p in range(c + 1)], "customer_id long, product_id string")
+    plan = baskets.bought_together(bought)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*other_product_id#\d+, \d+\), ENSURE_REQUIREMENTS.*\n.*HashAggregate\(keys=\[[^]]*product_id#\d+, other_product_id", plan)
+
+
 def test_forecast_beats_the_last_period(spark, sf0001, scratch):
     """Over 200,000 orders with steady demand for each product: the error falls well below that of the last period's sales."""
     large = sf0001.replace("sf0.001", "sf0.1")
