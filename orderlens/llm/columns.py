@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 8_000_000
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], text_col: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in blocks of at most ``BLOCK_BYTES`` of text; missing text becomes empty text."""
+def text_blocks(batches: Iterable[pa.RecordBatch], text_col: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in blocks of at most ``size`` bytes of text; missing text becomes empty text."""
     for batch in batches:
         at = batch.schema.get_field_index(text_col)
         batch = batch.set_column(at, text_col, pc.fill_null(batch.column(at), ""))
@@ -21,7 +21,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], text_col: str = "text") -> It
         start = 0
         while start < batch.num_rows:
             done = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, done + BLOCK_BYTES, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
 

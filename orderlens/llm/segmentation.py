@@ -28,8 +28,10 @@ from orderlens.llm.pieces import default_vocabulary
 SPACE = "▁"
 #: How much worse than the worst piece a character outside the vocabulary scores.
 UNKNOWN = 10.0
-#: Words that a worker remembers; beyond this it starts afresh, which changes no result.
-REMEMBERED = 2_500_000
+#: Bytes of words that a worker remembers; beyond this it drops those not met again, which changes no result.
+REMEMBERED = 8_000_000
+#: Bytes of text whose words are looked up at once, and whose cuts are spelled out at once; a longer text is handled alone.
+LOOKED_UP, SPELLED = 1_500_000, 300_000
 #: Words whose n best cuts a worker keeps, and the length of the longest of them.
 KEPT, SHORT = 20_000, 40
 
@@ -63,6 +65,15 @@ class Pieces:
     def forget(self) -> None:
         self.known = pa.array([], pa.string())
         self.ids, self.ends, self.score, self.gap = np.empty(0, np.int32), np.zeros(1, np.int64), np.empty(0), np.empty(0)
+        #: Which words came up again since words were last dropped.
+        self.again = np.empty(0, bool)
+
+    def drop_rare(self) -> None:
+        """Forget the words that did not come up again; of the others, which do is watched anew."""
+        kept = np.flatnonzero(self.again)
+        self.ids, self.ends = gather(self.ids, self.ends, kept)
+        self.known, self.score, self.gap = self.known.take(pa.array(kept)), self.score[kept], self.gap[kept]
+        self.again = np.zeros(len(kept), bool)
 
     def cuts(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """Scores and piece ids of the ``n`` best cuts of ``word``, best first."""
@@ -119,10 +130,13 @@ class Pieces:
         """Rows of distinct parts of words in the table of best cuts, after adding the new ones."""
         at = pc.index_in(words, value_set=self.known)
         new = words.filter(pc.is_null(at))
+        self.again[np.asarray(at.drop_null())] = True
         if len(new):
-            if len(self.known) and len(self.known) + len(new) > REMEMBERED:
-                self.forget()
-                new = words
+            if self.known.nbytes + new.nbytes > REMEMBERED:
+                self.drop_rare()
+                if self.known.nbytes + new.nbytes > REMEMBERED:
+                    self.forget()
+                    new = words
             ids, lengths, scores, gaps = [], [], [], []
             for word in new.to_pylist():
                 first, *others = self.cuts(word, 2)
@@ -133,6 +147,7 @@ class Pieces:
             self.ids = np.concatenate([self.ids, np.array(ids, np.int32)])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
             self.score, self.gap = np.concatenate([self.score, scores]), np.concatenate([self.gap, gaps])
+            self.again = np.concatenate([self.again, np.zeros(len(new), bool)])
             self.known = pa.concat_arrays([self.known, new])
             at = pc.index_in(words, value_set=self.known)
         return np.asarray(at, dtype=np.int64)
@@ -164,7 +179,7 @@ def segment(docs: DataFrame, model: str | None = None, n: int = 3) -> DataFrame:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(path)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, size=LOOKED_UP):
             texts = block["text"]
             split = pc.split_pattern(join_spaces(texts), " ")
             some = np.repeat(np.asarray(pc.binary_length(texts)) > 0, np.asarray(pc.list_value_length(split)))
@@ -174,30 +189,37 @@ def segment(docs: DataFrame, model: str | None = None, n: int = 3) -> DataFrame:
             parts = parts.dictionary_encode()
             rows, ends = gather(pieces.rows(parts.dictionary)[np.asarray(parts.indices)], part_starts, np.asarray(words.indices))
             starts = ends[starts]
-            ids, ends = gather(pieces.ids, pieces.ends, rows)
-            at = ends[starts]
-            spelled, letters = gather(pieces.content, pieces.starts, ids)
-            totals, gaps = sum_between_floats(pieces.score[rows], starts), pieces.gap[rows]
-            scores, sizes, restored, others = [], [], [], []
-            for i, text in enumerate(texts.cast(pa.binary()).to_pylist()):
-                a, b = starts[i], starts[i + 1]
-                near = a + (np.argpartition(gaps[a:b], n - 1)[:n - 1] if b - a >= n else np.arange(b - a))
-                # Score and size, each against the best cut, and the words that are cut otherwise.
-                cuts = [(0.0, 0, ())]
-                for word in np.sort(near).tolist():
-                    (_, best, _), *changes = pieces.changes(pieces.known[int(rows[word])].as_py(), n)
-                    cuts = heapq.nlargest(n, cuts + [(score + less, size + len(new) - len(best), (*changed, (word, new, spells)))
-                                                     for score, size, changed in cuts for less, new, spells in changes],
-                                          key=lambda cut: (cut[0], not cut[2], cut[1]))
-                scores.append([totals[i] + score for score, _, _ in cuts])
-                sizes.append([int(at[i + 1] - at[i]) + size for _, size, _ in cuts])
-                others.append([_with_changes(ids, ends, a, b, changed) for _, _, changed in cuts[1:]])
-                same = all(spells for _, _, changed in cuts for _, _, spells in changed)
-                restored.append(same and spelled[letters[at[i]]:letters[at[i + 1]]].tobytes()[1:] == text)
-            yield pa.record_batch({"doc_id": block["doc_id"], "ids": _lists(pa.array(ids, pa.int32()), at),
-                                   "scores": pa.array(scores, pa.list_(pa.float64())), "sizes": pa.array(sizes, pa.list_(pa.int64())), "restored": restored,
-                                   "others": _lists(_lists(pa.array(np.concatenate([np.empty(0, np.int32), *(x for cuts in others for x in cuts)])),
-                                                           running([len(x) for cuts in others for x in cuts])), running([len(cuts) for cuts in others]))})
+            first = 0
+            for part in text_blocks([block], size=SPELLED):
+                yield spell(pieces, part, rows, starts[first:first + part.num_rows + 1])
+                first += part.num_rows
+
+    def spell(pieces: Pieces, block: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+        rows, starts = rows[starts[0]:starts[-1]], starts - starts[0]
+        ids, ends = gather(pieces.ids, pieces.ends, rows)
+        at = ends[starts]
+        spelled, letters = gather(pieces.content, pieces.starts, ids)
+        totals, gaps = sum_between_floats(pieces.score[rows], starts), pieces.gap[rows]
+        scores, sizes, restored, others = [], [], [], []
+        for i, text in enumerate(block["text"].cast(pa.binary()).to_pylist()):
+            a, b = starts[i], starts[i + 1]
+            near = a + (np.argpartition(gaps[a:b], n - 1)[:n - 1] if b - a >= n else np.arange(b - a))
+            # Score and size, each against the best cut, and the words that are cut otherwise.
+            cuts = [(0.0, 0, ())]
+            for word in np.sort(near).tolist():
+                (_, best, _), *changes = pieces.changes(pieces.known[int(rows[word])].as_py(), n)
+                cuts = heapq.nlargest(n, cuts + [(score + less, size + len(new) - len(best), (*changed, (word, new, spells)))
+                                                 for score, size, changed in cuts for less, new, spells in changes],
+                                      key=lambda cut: (cut[0], not cut[2], cut[1]))
+            scores.append([totals[i] + score for score, _, _ in cuts])
+            sizes.append([int(at[i + 1] - at[i]) + size for _, size, _ in cuts])
+            others.append([_with_changes(ids, ends, a, b, changed) for _, _, changed in cuts[1:]])
+            same = all(spells for _, _, changed in cuts for _, _, spells in changed)
+            restored.append(same and spelled[letters[at[i]]:letters[at[i + 1]]].tobytes()[1:] == text)
+        return pa.record_batch({"doc_id": block["doc_id"], "ids": _lists(pa.array(ids, pa.int32()), at),
+                               "scores": pa.array(scores, pa.list_(pa.float64())), "sizes": pa.array(sizes, pa.list_(pa.int64())), "restored": restored,
+                               "others": _lists(_lists(pa.array(np.concatenate([np.empty(0, np.int32), *(x for cuts in others for x in cuts)])),
+                                                       running([len(x) for cuts in others for x in cuts])), running([len(cuts) for cuts in others]))})
 
     return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, ids array<int>, scores array<double>, sizes array<long>, restored boolean, others array<array<int>>")
 

@@ -3,9 +3,12 @@
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -282,6 +285,41 @@ def test_the_best_cuts_of_runs_of_spaces(spark):
             assert len(r["ids"]) == 1  # the vocabulary has a piece for four spaces
 
 
+def cut_here(rows):
+    """The batches that a task makes of ``rows``, made in this process."""
+    docs = Mock()
+    segmentation.segment(docs)
+    cut = docs.select.return_value.mapInArrow.call_args[0][0]
+    return cut([pa.record_batch({"doc_id": range(len(rows)), "text": pa.array(rows, pa.string())})])
+
+
+def test_words_are_dropped_by_size_without_changing_cuts(monkeypatch):
+    pieces = segmentation.pieces_of(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = np.random.default_rng(6)
+    rows = [f"the same words and {'x'.join(map(str, rng.integers(0, 10, 40)))} " * 2 for _ in range(60)] + ["the end", None]
+    monkeypatch.setattr(segmentation, "SPELLED", 300)
+    expected = [r for batch in cut_here(rows) for r in batch.to_pylist()]
+    pieces.forget()
+    monkeypatch.setattr(segmentation, "REMEMBERED", 1000)
+    found = []
+    for row in rows:
+        found += [r | {"doc_id": len(found)} for batch in cut_here([row]) for r in batch.to_pylist()]
+        assert pieces.known.nbytes <= 1000
+    assert found == expected and "\u2581the" in pieces.known.to_pylist()
+    pieces.forget()
+
+
+def test_memory_for_cuts_does_not_grow_with_the_batch():
+    rows = ["some words of a text that goes on and on " * 200] * 500
+    list(cut_here(rows[:1]))
+    tracemalloc.start()
+    try:
+        assert sum(batch.num_rows for batch in cut_here(rows)) == 500
+        assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null and length(text) > 200")
     held_out = F.col("doc_id") % 4 == 0
