@@ -6,9 +6,9 @@ scores as its heuristic.  As they are exact, the search finishes cuts in order o
 score and expands nothing that a better cut does not need.
 
 No piece holds a space after another character, so words are cut independently, with
-all spaces before them, as some pieces are runs of spaces; each distinct word once for every Python worker.  The n best cuts of a document differ
-from its best one only in the words whose second-best cut costs least, so only
-these are searched further.
+all spaces before them, as some pieces are runs of spaces.  The forward pass takes the new words
+of many texts together, and also tells what the second-best cut of each costs.  The n best cuts of a
+document differ from its best one only in the words where that cost is least, so only these are searched.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.llm.columns import gather, running, text_blocks
+from orderlens.llm.lattice import Lattice
 from orderlens.llm.pieces import default_vocabulary
 
 SPACE = "▁"
@@ -32,6 +33,8 @@ UNKNOWN = 10.0
 REMEMBERED = 8_000_000
 #: Bytes of text whose words are looked up at once, and whose cuts are spelled out at once; a longer text is handled alone.
 LOOKED_UP, SPELLED = 1_500_000, 300_000
+#: Bytes of new words that are cut together, and how many words are too few for that; as many of the longest are always cut one by one.
+TOGETHER, ALONE = 200_000, 20
 #: Words whose n best cuts a worker keeps, and the length of the longest of them.
 KEPT, SHORT = 20_000, 40
 
@@ -56,6 +59,7 @@ class Pieces:
         after_letter = {b for piece in self.pieces for a, b in zip(piece, piece[1:]) if a.isalpha()}
         self.trailing = "".join(c for c in ".,;:!?" if c not in after_letter)
         self.unknown = min(score for score, _ in self.pieces.values()) - UNKNOWN
+        self.lattice = Lattice(self.pieces, self.unknown, self.bytes)
         content = [b"" if special[i] else bytes([int(names[i][3:5], 16)]) if model.is_byte(i) else names[i].replace(SPACE, " ").encode() for i in size]
         self.spelling = content
         self.content, self.starts = np.frombuffer(b"".join(content), np.uint8), running(np.array(list(map(len, content))))
@@ -131,26 +135,36 @@ class Pieces:
         at = pc.index_in(words, value_set=self.known)
         new = words.filter(pc.is_null(at))
         self.again[np.asarray(at.drop_null())] = True
-        if len(new):
+        if len(new) and self.known.nbytes + new.nbytes > REMEMBERED:
+            self.drop_rare()
             if self.known.nbytes + new.nbytes > REMEMBERED:
-                self.drop_rare()
-                if self.known.nbytes + new.nbytes > REMEMBERED:
-                    self.forget()
-                    new = words
-            ids, lengths, scores, gaps = [], [], [], []
-            for word in new.to_pylist():
-                first, *others = self.cuts(word, 2)
-                ids += first[1]
-                lengths.append(len(first[1]))
-                scores.append(first[0])
-                gaps.append(first[0] - others[0][0] if others else np.inf)
-            self.ids = np.concatenate([self.ids, np.array(ids, np.int32)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-            self.score, self.gap = np.concatenate([self.score, scores]), np.concatenate([self.gap, gaps])
-            self.again = np.concatenate([self.again, np.zeros(len(new), bool)])
-            self.known = pa.concat_arrays([self.known, new])
+                self.forget()
             at = pc.index_in(words, value_set=self.known)
-        return np.asarray(at, dtype=np.int64)
+        rows = np.array(pc.fill_null(at, -1), dtype=np.int64)
+        added = np.flatnonzero(rows < 0)
+        if len(added):
+            added = added[np.asarray(pc.array_sort_indices(pc.utf8_length(words.take(pa.array(added))), order="descending"))]
+            rows[added] = len(self.known) + np.arange(len(added))
+            self.add(words.take(pa.array(added)))
+        return rows
+
+    def add(self, words: pa.Array) -> None:
+        """Add the best cuts of new words, longest first, to the table."""
+        found = []
+        for block in text_blocks([pa.record_batch({"text": x}) for x in (words[:ALONE], words[ALONE:])], size=TOGETHER):
+            some = block["text"].to_pylist()
+            found += [self.lattice.cuts(some)] if len(some) > ALONE else map(self.first_cut, some)
+        ids, lengths, scores, gaps = map(np.concatenate, zip(*found))
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        self.score, self.gap = np.concatenate([self.score, scores]), np.concatenate([self.gap, gaps])
+        self.again = np.concatenate([self.again, np.zeros(len(words), bool)])
+        self.known = pa.concat_arrays([self.known, words])
+
+    def first_cut(self, word: str) -> tuple[np.ndarray, list[int], list[float], list[float]]:
+        """What ``Lattice.cuts`` gives, for one word."""
+        (score, ids), *others = self.cuts(word, 2)
+        return np.array(ids, np.int32), [len(ids)], [score], [score - others[0][0] if others else np.inf]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that piece ids spell."""

@@ -293,6 +293,29 @@ def cut_here(rows):
     return cut([pa.record_batch({"doc_id": range(len(rows)), "text": pa.array(rows, pa.string())})])
 
 
+def test_words_cut_together_are_cut_as_each_alone():
+    pieces = segmentation.pieces_of(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = np.random.default_rng(7)
+    # Made-up words, with characters that have no piece.
+    letters = "\u2581\u2581aeibst.,\n1\0\u4e00\u4e02\U0001f600\u00e9"
+    words = ["".join(letters[i] for i in rng.integers(0, len(letters), n)) for n in rng.integers(1, 40, 2000)]
+    words += ["\u2581internationally", "\u2581" * 20, "", "x"]
+    ids, sizes, scores, gaps = pieces.lattice.cuts(words)
+    for word, cut, score, gap in zip(words, np.split(ids, np.cumsum(sizes)), scores, gaps):
+        (best, expected), *others = pieces.cuts(word, 2)
+        assert (cut.tolist(), score, gap) == (expected, best, best - others[0][0] if others else np.inf)
+
+
+def test_new_words_are_not_searched_one_by_one(monkeypatch):
+    pieces = segmentation.pieces_of(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    pieces.forget()
+    searched, search = [], pieces.cuts
+    monkeypatch.setattr(pieces, "cuts", lambda word, n: searched.append(word) or search(word, n))
+    rows = [" ".join(f"new{i}word{k}" for k in range(500)) for i in range(10)]
+    assert all(r["restored"] for batch in cut_here(rows) for r in batch.to_pylist())
+    assert len(searched) < 100
+
+
 def test_words_are_dropped_by_size_without_changing_cuts(monkeypatch):
     pieces = segmentation.pieces_of(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     rng = np.random.default_rng(6)
